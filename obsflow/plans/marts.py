@@ -168,3 +168,33 @@ SELECT station_id, measurement_type_id, measurement_date, station_known, type_kn
   FROM measurement_day m WHERE m.station_id IS NOT NULL AND m.measurement_type_id IS NOT NULL
 ) WHERE NOT station_known OR NOT type_known"""
 
+
+
+# Reference SQL of the models, without the load time (which differs by run).
+STATION_DIM_SQL = f"""WITH {MODELS_CTE}
+SELECT id, name, elevation, latitude, longitude FROM station_dim"""
+
+MEASUREMENT_TYPE_DIM_SQL = f"WITH {MODELS_CTE} SELECT id, name FROM measurement_type_dim"
+
+MEASUREMENT_TYPE_DIM_KEYED_SQL = f"""WITH {MODELS_CTE}
+SELECT id, name FROM latest_datatypes
+UNION ALL
+SELECT * FROM (VALUES ('TMAX', 'Maximum Temperature'), ('TMIN', 'Minimum Temperature')) s(id, name)
+WHERE id NOT IN (SELECT id FROM latest_datatypes WHERE id IS NOT NULL)"""
+
+MEASUREMENT_DAY_SQL = f"""WITH {MODELS_CTE}
+SELECT station_id, measurement_type_id, measurement_date, measurement FROM measurement_day"""
+
+MEASUREMENT_SERIES_SQL = f"""WITH {MODELS_CTE}
+SELECT station_id, measurement_type_id, measurement_date, measurement FROM typed
+QUALIFY row_number() OVER (PARTITION BY station_id, measurement_type_id
+                           ORDER BY publish_time DESC, message_id DESC) = 1"""
+
+TEMPERATURE_SQL = f"""WITH {MODELS_CTE}
+SELECT sd.id AS station_id, sd.name AS station_name, sd.elevation AS station_elevation_meters,
+       sd.latitude AS station_latitude, sd.longitude AS station_longitude,
+       mtd.id AS measurement_type_id, mtd.name AS measurement_type_name,
+       m.measurement_date, m.measurement AS measurement_celsius
+FROM measurement_day m JOIN station_dim sd ON m.station_id = sd.id
+JOIN measurement_type_dim mtd ON m.measurement_type_id = mtd.id
+WHERE mtd.id IN ('TMIN', 'TMAX')"""
