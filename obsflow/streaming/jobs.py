@@ -37,13 +37,11 @@ FACT_STATE = ("station_id string, measurement_type_id string, measurement_date d
               "publish_time timestamp, message_id string, loaded_at timestamp_ntz, measurement_month date")
 
 
-def _source(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return sinks.message_stream(spark, tables.table_path(root, tables.WEATHER_MESSAGES), max_files_per_trigger)
-
-
-def land(spark: SparkSession, source: str, work: str, once: bool = True) -> DataFrame:
+def land(spark: SparkSession, source: str, work: str, once: bool = True,
+         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landing messages from ``source`` into ``work/landing``."""
-    q = sinks.land_stream(sinks.message_stream(spark, source), f"{work}/landing", f"{work}/_checkpoints/landing", once)
+    q = sinks.land_stream(sinks.message_stream(spark, source, max_files_per_trigger), f"{work}/landing",
+                          f"{work}/_checkpoints/landing", once)
     q.awaitTermination()
     return read_landed(spark, f"{work}/landing")
 
@@ -54,9 +52,11 @@ def stream_land_messages(spark: SparkSession, root: str) -> DataFrame:
     return land(spark, tables.table_path(root, tables.WEATHER_MESSAGES), work)
 
 
-def dedup(spark: SparkSession, source: str, work: str, once: bool = True) -> DataFrame:
+def dedup(spark: SparkSession, source: str, work: str, once: bool = True,
+          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``source`` into ``work/messages`` keeping one row per message id."""
-    q = sinks.dedup_stream(sinks.message_stream(spark, source), f"{work}/messages", f"{work}/_checkpoints/dedup", once)
+    q = sinks.dedup_stream(sinks.message_stream(spark, source, max_files_per_trigger), f"{work}/messages",
+                           f"{work}/_checkpoints/dedup", once)
     q.awaitTermination()
     return spark.read.schema(ENVELOPE).parquet(f"{work}/messages")
 
@@ -67,9 +67,10 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     return dedup(spark, tables.table_path(root, tables.WEATHER_MESSAGES), work)
 
 
-def route_counts(spark: SparkSession, source: str, work: str, once: bool = True) -> DataFrame:
+def route_counts(spark: SparkSession, source: str, work: str, once: bool = True,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-type message counts of the stream at ``source``."""
-    for q in sinks.route_count_streams(sinks.message_stream(spark, source), f"{work}/counts",
+    for q in sinks.route_count_streams(sinks.message_stream(spark, source, max_files_per_trigger), f"{work}/counts",
                                        f"{work}/_checkpoints/counts", once):
         q.awaitTermination()
     return sinks.read_route_counts(spark, f"{work}/counts")
