@@ -70,7 +70,8 @@ def merge_facts(spark: SparkSession, target: str, source: DataFrame, work: str)
         touched, current[FACT_PARTITION].eqNullSafe(touched[FACT_PARTITION]), "left_semi"
     )
     merged = upsert(in_touched, source, models.FACT_KEYS)
-    tables.staged_replace(merged, target, f"{work}/_staging_facts", [FACT_PARTITION], dynamic=True)
+    tables.staged_replace(merged, target, f"{work}/_staging_facts", [FACT_PARTITION], dynamic=True,
+                          cluster_by=models.FACT_KEYS)
     return spark.read.parquet(target).select(*FACT_TABLE)
 
 
@@ -82,7 +83,7 @@ def copy_stations(spark: SparkSession, root: str, target: str) -> None:
 def copy_facts(spark: SparkSession, root: str, target: str) -> None:
     """Start a fact table at ``target``, partitioned by month, from the stored one."""
     stored = tables.read_table(spark, root, tables.STORED_MEASUREMENTS).select(*FACT_TABLE)
-    tables.replace_table(with_fact_partition(stored), target, [FACT_PARTITION])
+    tables.replace_table(with_fact_partition(stored), target, [FACT_PARTITION], models.FACT_KEYS)
 
 
 def station_source(msgs: DataFrame, at: _dt.datetime) -> DataFrame:
@@ -148,7 +149,8 @@ def refresh(spark: SparkSession, root: str, work: str, at: _dt.datetime | None =
     types_path, temp_path = f"{work}/measurement_type_dim", f"{work}/temperature"
     if full:
         tables.replace_table(station_source(msgs, at), st_path)
-        tables.replace_table(with_fact_partition(fact_source(msgs, at)), fact_path, [FACT_PARTITION])
+        tables.replace_table(with_fact_partition(fact_source(msgs, at)), fact_path, [FACT_PARTITION],
+                             models.FACT_KEYS)
     else:
         copy_stations(spark, root, st_path)
         copy_facts(spark, root, fact_path)

@@ -66,14 +66,25 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/obsflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Rebuild a table in full from ``df`` (which must not read ``path``).
-
-    A partitioned table is first hash-partitioned on its partition columns,
-    so each partition value is written by one task instead of by all.
+def _clustered(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None) -> DataFrame:
+    """Range-partition rows on the partition and clustering columns.
+
+    Range boundaries may fall inside one partition value, so a month (or a
+    station) holding a large share of the rows is split across tasks, and
+    each file holds a sorted slice whose row-group statistics let filters on
+    the clustering columns skip data.  The task count is the session's
+    shuffle partition count (a fixed count is not coalesced away).
     """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*partition_by, *(cluster_by or [])]
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  cluster_by: list[str] | None = None) -> None:
+    """Rebuild a table in full from ``df`` (which must not read ``path``)."""
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = _clustered(df, partition_by, cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -86,20 +97,19 @@ def staged_replace(
     staging: str,
     partition_by: list[str] | None = None,
     dynamic: bool = False,
+    cluster_by: list[str] | None = None,
 ) -> None:
     """Write ``df`` to ``staging``, then replace ``path`` from the staged copy.
 
-    ``df`` may read ``path`` itself (as a merge does).  With ``dynamic`` only
+    ``df`` may read ``path`` itself (as a merge does).  The staged copy is
+    unpartitioned; the final write lays the rows out.  With ``dynamic`` only
     the partitions present in ``df`` are replaced; others stay as they are.
     """
     spark = df.sparkSession
-    replace_table(df, staging, partition_by)
-    staged = spark.read.parquet(staging)
-    if partition_by:
-        # Keep the column order of df; partition columns are read back last.
-        staged = staged.select(*df.columns)
+    replace_table(df, staging)
+    staged = spark.read.parquet(staging).select(*df.columns)
     if partition_by:
-        staged = staged.repartition(*partition_by)
+        staged = _clustered(staged, partition_by, cluster_by)
     writer = staged.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -176,7 +176,8 @@ def merge_newest(
         base = current.join(touched, _null_safe_join(current, touched, partition_by), "left_semi")
     kept = base.join(changed.select(*keys), _null_safe_join(base, changed, keys), "left_anti")
     merged = kept.unionByName(changed)
-    tables.staged_replace(merged, path, f"{staging}/merged", partition_by, dynamic=bool(partition_by))
+    tables.staged_replace(merged, path, f"{staging}/merged", partition_by, dynamic=bool(partition_by),
+                          cluster_by=keys)
     return written
 
 
