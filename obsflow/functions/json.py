@@ -59,19 +59,20 @@ def _path(key: str) -> str:
     return f"$['{escaped}']"
 
 
-def text_value(value: Column) -> Column:
+def text_value(value: Column, kind: Column | None = None) -> Column:
     """Text of a scalar VARIANT: string as is, number or boolean as JSON text.
 
-    NULL for JSON null, objects and arrays.
+    NULL for JSON null, objects and arrays.  ``kind`` may pass the value's
+    precomputed :func:`variant_kind`.
     """
-    kind = variant_kind(value)
+    kind = variant_kind(value) if kind is None else kind
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return F.when(~nested, F.try_variant_get(value, "$", "string"))
 
 
-def number_value(value: Column) -> Column:
+def number_value(value: Column, kind: Column | None = None) -> Column:
     """Double of a VARIANT holding a JSON number or a decimal-number string."""
-    kind = variant_kind(value)
+    kind = variant_kind(value) if kind is None else kind
     as_text = F.try_variant_get(value, "$", "string")
     numeric_kind = (
         kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")

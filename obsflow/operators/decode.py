@@ -75,10 +75,21 @@ def decode(messages: DataFrame, record_type_value: str, fields=None) -> DataFram
 
     One row per landed row (redelivered copies included): envelope
     metadata without ``data``, then the fields of the record type.
+
+    Three projections: the payload is parsed once, each field's VARIANT is
+    looked up once, and its type name is computed once; the typed values are
+    derived from those columns, so no expression is evaluated twice.
     """
     fields = fields if fields is not None else FIELDS[record_type_value]
-    routed = with_payload(route(messages, record_type_value))
-    return routed.select(*META, *payload_fields(F.col("_payload"), fields))
+    parsed = route(messages, record_type_value).select(
+        *META, parse_object(utf8_text(F.col("data"))).alias("_payload"))
+    values = parsed.select(*META, *[field(F.col("_payload"), key).alias(f"_v{i}") for i, (key, _, _) in enumerate(fields)])
+    kinds = values.select("*", *[F.schema_of_variant(F.col(f"_v{i}")).alias(f"_k{i}") for i in range(len(fields))])
+    out = []
+    for i, (_, name, kind) in enumerate(fields):
+        v, k = F.col(f"_v{i}"), F.col(f"_k{i}")
+        out.append((number_value(v, k) if kind == "number" else text_value(v, k)).alias(name))
+    return kinds.select(*META, *out)
 
 
 def decode_datatypes(messages: DataFrame) -> DataFrame:
