@@ -133,3 +133,14 @@ def test_message_roundtrip_decodes_to_the_stored_row(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)
     sample = json.loads(bytes(encoded.first()["data"]).decode())
     assert list(sample) == ["elevation", "id", "latitude", "longitude", "name"]
+
+
+def test_ingest_refresh_loop_never_adds_gaps(spark):
+    from obsflow.plans import cycle
+    rounds = cycle.ingest_refresh_loop(spark, data_dir("sf0.01")).orderBy("round").collect()
+    assert rounds
+    for r in rounds:
+        assert r["missing_after"] <= r["missing_before"]
+    last = rounds[-1]
+    assert last["missing_after"] == 0 or last["missing_after"] == last["missing_before"]
+    assert rounds[0]["missing_after"] < rounds[0]["missing_before"]
