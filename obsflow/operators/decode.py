@@ -79,6 +79,12 @@ def decode(messages: DataFrame, record_type_value: str, fields=None) -> DataFram
     Three projections: the payload is parsed once, each field's VARIANT is
     looked up once, and its type name is computed once; the typed values are
     derived from those columns, so no expression is evaluated twice.
+
+    The fields leave through ``inline`` of a one-element array.  Catalyst
+    pushes a filter through projections by inlining their expressions, so a
+    later ``station IS NOT NULL`` would otherwise re-parse the payload below
+    the projections; a filter on generated columns stays above the
+    generator, after the single parse.
     """
     fields = fields if fields is not None else FIELDS[record_type_value]
     parsed = route(messages, record_type_value).select(
@@ -89,7 +95,7 @@ def decode(messages: DataFrame, record_type_value: str, fields=None) -> DataFram
     for i, (_, name, kind) in enumerate(fields):
         v, k = F.col(f"_v{i}"), F.col(f"_k{i}")
         out.append((number_value(v, k) if kind == "number" else text_value(v, k)).alias(name))
-    return kinds.select(*META, *out)
+    return kinds.select(*META, F.inline(F.array(F.struct(*out))))
 
 
 def decode_datatypes(messages: DataFrame) -> DataFrame:
