@@ -30,13 +30,14 @@ ENDPOINT_RECORD_TYPES = {"datatypes": "datatype", "stations": "station", "data":
 
 
 def attempts(pages: DataFrame) -> DataFrame:
-    """Page attempts with the body parsed (``_body``) and an ``ok`` flag."""
-    body = parse_object(F.col("body"))
-    return (
-        pages.withColumn("_body", body)
-        .withColumn("ok", (F.col("status_code") == 200) & F.col("error").isNull() & F.col("_body").isNotNull())
-        .withColumn("ok", F.coalesce(F.col("ok"), F.lit(False)))
-    )
+    """Page attempts with the body parsed (``_body``) and an ``ok`` flag.
+
+    The two columns leave through a one-row generator so that later filters
+    on ``ok`` do not inline (and repeat) the body parse.
+    """
+    parsed = pages.select("*", parse_object(F.col("body")).alias("_b"))
+    ok = F.coalesce((F.col("status_code") == 200) & F.col("error").isNull() & F.col("_b").isNotNull(), F.lit(False))
+    return parsed.select(*pages.columns, F.inline(F.array(F.struct(F.col("_b").alias("_body"), ok.alias("ok")))))
 
 
 def results_of(body: Column) -> Column:

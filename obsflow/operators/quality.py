@@ -90,15 +90,15 @@ def route_counts(messages: DataFrame) -> DataFrame:
 def payload_quarantine(messages: DataFrame, keep_data: bool = False) -> DataFrame:
     """Messages whose payload is not one readable JSON object, with the reason."""
     extra = ["data"] if keep_data else []
-    return (
-        messages.select(
-            "message_id", "publish_time",
+    checked = messages.select(
+        "message_id", "publish_time", *extra,
+        F.inline(F.array(F.struct(
             record_type(F.col("attributes")).alias("record_type"),
             payload_problem(F.col("data")).alias("reason"),
-            *extra,
-        )
-        .where(F.col("reason").isNotNull())
+        ))),
     )
+    return checked.where(F.col("reason").isNotNull()).select(
+        "message_id", "publish_time", "record_type", "reason", *extra)
 
 
 def payload_key_profile(messages: DataFrame) -> DataFrame:
