@@ -100,3 +100,37 @@ def ingest_refresh_loop(spark: SparkSession, root: str, as_of: _dt.date = backfi
     return spark.createDataFrame(
         rounds, "round int, missing_before bigint, requests bigint, messages_landed bigint, missing_after bigint")
 
+
+
+def planned_requests(spark: SparkSession, root: str, as_of: _dt.date = backfill.AS_OF) -> DataFrame:
+    """One ingest run's requests with ids and JSON parameters, ready to fetch.
+
+    Ids are a 64-bit hash of the request's endpoint, region, station and
+    ``as_of``: stable under recomputation, with no global numbering pass.
+    """
+    plan = backfill.plan_ingest_requests(spark, root, as_of)
+    return plan.select(
+        F.xxhash64("endpoint", "locationid", "stationid", F.lit(as_of.isoformat())).alias("request_id"),
+        "endpoint",
+        F.to_json("params").alias("params"),
+        F.coalesce("locationid", F.lit("")).alias("location_id"),
+        F.current_timestamp().alias("planned_at"),
+    )
+
+
+def ingest(spark: SparkSession, root: str, transport, work: str, as_of: _dt.date = backfill.AS_OF,
+           **fetch_options) -> DataFrame:
+    """One live ingest run: plan, fetch from executors, land, report counters.
+
+    The plan and the fetch log are stored before records are derived; every
+    record of a succeeded request is appended to ``work/landing`` as one
+    message with a sorted-key JSON payload.  Returns the run's counters.
+    """
+    from obsflow.plans.fetching import landing_messages
+    from obsflow.sources.api import fetch_pages
+
+    tables.replace_table(planned_requests(spark, root, as_of), f"{work}/requests")
+    requests = spark.read.parquet(f"{work}/requests").withColumn("run_id", F.lit(0).cast("bigint"))
+    log = fetch_pages(spark, requests, transport, f"{work}/log", **fetch_options)
+    land_messages(landing_messages(requests, log), f"{work}/landing")
+    return fetchlog.fetch_summary(fetchlog.request_outcomes(requests, log), ["run_id"]).drop("run_id")
