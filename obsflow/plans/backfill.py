@@ -114,7 +114,7 @@ def _regions(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, tables.FETCH_REQUESTS).select("location_id").distinct()
 
 
-def catalog_rows(regions: DataFrame, as_of_col) -> list:
+def catalog_rows(as_of_col) -> list:
     """The two catalog requests of a region as an array of structs."""
     return F.array(
         F.struct(F.lit("datatypes").alias("endpoint"), F.lit(None).cast("string").alias("startdate"),
@@ -135,7 +135,7 @@ def catalog_requests(spark: SparkSession, root: str) -> DataFrame:
     regions = _regions(spark, root).agg(F.sort_array(F.collect_set("location_id"))).scalar()
     per_region = runs.select("run_id", "as_of", F.explode(regions).alias("location_id"))
     return per_region.select(
-        "run_id", "location_id", F.explode(catalog_rows(per_region, F.col("as_of"))).alias("r")
+        "run_id", "location_id", F.explode(catalog_rows(F.col("as_of"))).alias("r")
     ).select("run_id", "location_id", "r.endpoint", "r.startdate", "r.enddate")
 
 
