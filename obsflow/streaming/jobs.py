@@ -171,37 +171,77 @@ def stream_upsert_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_handler(spark: SparkSession, work: str):
-    """foreachBatch handler: update the three models, then rebuild the mart."""
+    """foreachBatch handler: update the three models, then the touched mart months.
+
+    The mart is partitioned by month like the fact.  A batch changes the mart
+    in the months of its changed readings, and in every month holding a
+    reading of a station or type whose dimension row changed; only those
+    months are recomputed from the stored models and replaced.
+    """
     st, ty, fa, mart = (f"{work}/{n}" for n in ("station_dim", "types", "measurement", "temperature"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         at = load_time()
         stage = f"{work}/_staging/{batch_id:012d}"
-        sinks.merge_newest(spark, st, models.station_versions(route(batch, STATION)), ["id"], f"{stage}/st", at,
-                           schema=STATION_STATE)
-        types = decode(route(batch, DATATYPE), DATATYPE).select("id", "name", "publish_time", "message_id")
-        sinks.merge_newest(spark, ty, types, ["id"], f"{stage}/ty", at, schema=TYPE_STATE)
-        sinks.merge_newest(spark, fa, with_fact_partition(models.typed_readings(route(batch, MEASUREMENT))),
-                           models.FACT_KEYS, f"{stage}/fa", at, [FACT_PARTITION], FACT_STATE)
+        batch = batch.persist()
+        try:
+            n_st = sinks.merge_newest(spark, st, models.station_versions(route(batch, STATION)), ["id"],
+                                      f"{stage}/st", at, schema=STATION_STATE)
+            types = decode(route(batch, DATATYPE), DATATYPE).select("id", "name", "publish_time", "message_id")
+            n_ty = sinks.merge_newest(spark, ty, types, ["id"], f"{stage}/ty", at, schema=TYPE_STATE)
+            readings = with_fact_partition(models.typed_readings(route(batch, MEASUREMENT)))
+            n_fa = sinks.merge_newest(spark, fa, readings, models.FACT_KEYS, f"{stage}/fa", at,
+                                      [FACT_PARTITION], FACT_STATE)
+        finally:
+            batch.unpersist()
+        if n_st == 0 and n_ty == 0 and n_fa == 0:
+            return
+        fact = spark.read.schema(FACT_STATE).parquet(fa)
+        months = []
+        if n_fa:
+            months.append(spark.read.parquet(f"{stage}/fa/changed").select(FACT_PARTITION))
+        if n_st:
+            ids = spark.read.parquet(f"{stage}/st/changed").select(F.col("id").alias("station_id"))
+            months.append(fact.join(ids, "station_id", "left_semi").select(FACT_PARTITION))
+        if n_ty:
+            ids = spark.read.parquet(f"{stage}/ty/changed").select(F.col("id").alias("measurement_type_id"))
+            months.append(fact.join(ids, "measurement_type_id", "left_semi").select(FACT_PARTITION))
+        touched = months[0]
+        for m in months[1:]:
+            touched = touched.unionByName(m)
+        touched = touched.distinct()
+        tables.replace_table(touched, f"{stage}/touched")
+        touched = spark.read.parquet(f"{stage}/touched")
+        rows = fact.join(touched, fact[FACT_PARTITION].eqNullSafe(touched[FACT_PARTITION]), "left_semi")
         stations = spark.read.schema(STATION_STATE).parquet(st)
-        fetched = spark.read.schema(TYPE_STATE).parquet(ty).select("id", "name")
-        type_dim = with_seeds(fetched, models.seeds_frame(spark))
-        fact = spark.read.schema(FACT_STATE).parquet(fa).select(*FACT_TABLE)
-        tables.replace_table(models.temperature(fact, stations, type_dim, at), mart)
+        type_dim = with_seeds(spark.read.schema(TYPE_STATE).parquet(ty).select("id", "name"),
+                              models.seeds_frame(spark))
+        mart_rows = with_fact_partition(models.temperature(rows.select(*FACT_TABLE), stations, type_dim, at))
+        # A touched month always keeps rows: fact keys and station ids persist
+        # and the type dimension only grows, so replacing the months present
+        # in mart_rows covers every touched month.
+        tables.staged_replace(mart_rows, mart, f"{stage}/mart", [FACT_PARTITION], dynamic=True,
+                              cluster_by=["station_id", "measurement_type_id", "measurement_date"])
     return handle
 
 
+MART_STATE = ("station_id string, station_name string, station_elevation_meters double, station_latitude double, "
+              "station_longitude double, measurement_type_id string, measurement_type_name string, "
+              "measurement_date date, measurement_celsius double, loaded_at timestamp_ntz, measurement_month date")
+
+
 def temperature_mart(spark: SparkSession, source: str, work: str, once: bool = True,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Temperature mart kept current from a message stream."""
     for path, schema, parts in ((f"{work}/station_dim", STATION_STATE, None), (f"{work}/types", TYPE_STATE, None),
-                                (f"{work}/measurement", FACT_STATE, [FACT_PARTITION])):
+                                (f"{work}/measurement", FACT_STATE, [FACT_PARTITION]),
+                                (f"{work}/temperature", MART_STATE, [FACT_PARTITION])):
         if not _exists(spark, path):
             tables.replace_table(spark.createDataFrame([], schema), path, parts)
     q = sinks.start_foreach(sinks.message_stream(spark, source, max_files_per_trigger),
                             mart_handler(spark, work), f"{work}/_checkpoints/mart", once)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/temperature")
+    return spark.read.schema(MART_STATE).parquet(f"{work}/temperature").drop(FACT_PARTITION)
 
 
 def stream_temperature_mart(spark: SparkSession, root: str) -> DataFrame:

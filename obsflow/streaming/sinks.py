@@ -147,7 +147,8 @@ def merge_newest(
     whose incoming version is strictly newer than the stored one are
     written (stamped with ``at``), so replaying a batch changes nothing.  Keys
     compare NULL-safe.  With ``partition_by`` only touched partitions are
-    rewritten.  Returns the number of rows written.
+    rewritten.  Returns the number of rows written; the written rows stay
+    readable at ``<staging>/changed``.
     """
     at = at or load_time()
     current = (spark.read.schema(schema) if schema else spark.read).parquet(path)
