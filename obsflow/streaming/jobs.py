@@ -85,12 +85,17 @@ def stream_route_counts(spark: SparkSession, root: str) -> DataFrame:
 def decode_quarantine_handler(typed_path: str, quarantine_path: str):
     """foreachBatch handler: typed readings and unreadable payloads per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        m = route(batch, MEASUREMENT).withColumn("reason", payload_problem(F.col("data")))
-        readable = m.where(F.col("reason").isNull()).drop("reason")
-        typed = typed_measurements(decode(readable, MEASUREMENT))
-        typed.write.mode("overwrite").parquet(sinks.per_batch_folder(typed_path, batch_id))
-        bad = m.where(F.col("reason").isNotNull()).select(*ENVELOPE.fieldNames(), "reason")
-        bad.write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine_path, batch_id))
+        m = route(batch, MEASUREMENT).select(
+            *ENVELOPE.fieldNames(), F.inline(F.array(F.struct(payload_problem(F.col("data")).alias("reason")))))
+        m = m.persist()
+        try:
+            readable = m.where(F.col("reason").isNull()).drop("reason")
+            typed = typed_measurements(decode(readable, MEASUREMENT))
+            typed.write.mode("overwrite").parquet(sinks.per_batch_folder(typed_path, batch_id))
+            bad = m.where(F.col("reason").isNotNull())
+            bad.write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine_path, batch_id))
+        finally:
+            m.unpersist()
     return handle
 
 
@@ -113,10 +118,14 @@ def stream_decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def station_upsert_handler(spark: SparkSession, table: str, quarantine: str, work: str):
     """foreachBatch handler merging newest station versions into ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = models.station_versions(route(batch, STATION))
-        rows.where(F.col("id").isNull()).write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine, batch_id))
-        sinks.merge_newest(spark, table, rows.where(F.col("id").isNotNull()), ["id"],
-                           f"{work}/_staging/{batch_id:012d}", load_time())
+        rows = models.station_versions(route(batch, STATION)).persist()
+        try:
+            rows.where(F.col("id").isNull()).write.mode("overwrite").parquet(
+                sinks.per_batch_folder(quarantine, batch_id))
+            sinks.merge_newest(spark, table, rows.where(F.col("id").isNotNull()), ["id"],
+                               f"{work}/_staging/{batch_id:012d}", load_time())
+        finally:
+            rows.unpersist()
     return handle
 
 
@@ -142,12 +151,15 @@ def stream_upsert_stations(spark: SparkSession, root: str) -> DataFrame:
 def fact_upsert_handler(spark: SparkSession, table: str, quarantine: str, work: str):
     """foreachBatch handler merging newest daily readings into ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = models.typed_readings(route(batch, MEASUREMENT))
+        rows = models.typed_readings(route(batch, MEASUREMENT)).persist()
         complete = F.col("station_id").isNotNull() & F.col("measurement_type_id").isNotNull() \
             & F.col("measurement_date").isNotNull()
-        rows.where(~complete).write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine, batch_id))
-        sinks.merge_newest(spark, table, with_fact_partition(rows.where(complete)), models.FACT_KEYS,
-                           f"{work}/_staging/{batch_id:012d}", load_time(), [FACT_PARTITION], FACT_STATE)
+        try:
+            rows.where(~complete).write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine, batch_id))
+            sinks.merge_newest(spark, table, with_fact_partition(rows.where(complete)), models.FACT_KEYS,
+                               f"{work}/_staging/{batch_id:012d}", load_time(), [FACT_PARTITION], FACT_STATE)
+        finally:
+            rows.unpersist()
     return handle
 
 
