@@ -198,3 +198,41 @@ SELECT sd.id AS station_id, sd.name AS station_name, sd.elevation AS station_ele
 FROM measurement_day m JOIN station_dim sd ON m.station_id = sd.id
 JOIN measurement_type_dim mtd ON m.measurement_type_id = mtd.id
 WHERE mtd.id IN ('TMIN', 'TMAX')"""
+
+
+def reading_latency(spark: SparkSession, root: str, lookback_days: int = 7) -> DataFrame:
+    """How late readings are published, per measurement type.
+
+    For every reading message with a station, type and valid date: days
+    between its date and the day it was published (UTC).  Per type: readings,
+    the least, greatest and mean delay, and how many (and what share) arrived
+    within the gap window of ``lookback_days + 1`` dates, i.e. could still be
+    found missing and backfilled.  Readings published later than the window
+    are never requested again.
+    """
+    typed = models.typed_readings(messages(spark, root)).where(
+        analysis.not_null("station_id", "measurement_type_id", "measurement_date"))
+    late = typed.select(
+        "measurement_type_id",
+        F.datediff(F.to_date("publish_time"), F.col("measurement_date")).alias("days_late"),
+    )
+    return late.groupBy("measurement_type_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("days_late").cast("bigint").alias("min_days_late"),
+        F.max("days_late").cast("bigint").alias("max_days_late"),
+        F.avg("days_late").alias("avg_days_late"),
+        F.count(F.when(F.col("days_late") <= lookback_days, True)).alias("within_window"),
+    ).withColumn("share_within_window", F.col("within_window") / F.col("readings"))
+
+
+READING_LATENCY_SQL = f"""WITH {MODELS_CTE},
+late AS (
+  SELECT measurement_type_id,
+         date_diff('day', measurement_date, CAST(publish_time AT TIME ZONE 'UTC' AS DATE)) AS days_late
+  FROM typed
+  WHERE station_id IS NOT NULL AND measurement_type_id IS NOT NULL AND measurement_date IS NOT NULL
+)
+SELECT measurement_type_id, count(*) AS readings, min(days_late) AS min_days_late, max(days_late) AS max_days_late,
+       avg(days_late) AS avg_days_late, count(*) FILTER (WHERE days_late <= 7) AS within_window,
+       count(*) FILTER (WHERE days_late <= 7) / count(*) AS share_within_window
+FROM late GROUP BY measurement_type_id"""

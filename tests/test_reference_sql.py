@@ -28,6 +28,7 @@ CASES = [
     (marts.daily_min_max, marts.DAILY_MIN_MAX_SQL),
     (marts.type_value_summary, marts.TYPE_VALUE_SUMMARY_SQL),
     (marts.orphan_measurements, marts.ORPHAN_MEASUREMENTS_SQL),
+    (marts.reading_latency, marts.READING_LATENCY_SQL),
     (backfill.expected_grid, backfill.EXPECTED_GRID_SQL),
     (backfill.missing_days, backfill.MISSING_DAYS_SQL),
     (backfill.missing_temperature_days, backfill.MISSING_TEMPERATURE_DAYS_SQL),
