@@ -200,6 +200,11 @@ JOIN measurement_type_dim mtd ON m.measurement_type_id = mtd.id
 WHERE mtd.id IN ('TMIN', 'TMAX')"""
 
 
+def utc_day(instant) -> F.Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))
+
+
 def reading_latency(spark: SparkSession, root: str, lookback_days: int = 7) -> DataFrame:
     """How late readings are published, per measurement type.
 
@@ -214,7 +219,7 @@ def reading_latency(spark: SparkSession, root: str, lookback_days: int = 7) -> D
         analysis.not_null("station_id", "measurement_type_id", "measurement_date"))
     late = typed.select(
         "measurement_type_id",
-        F.datediff(F.to_date("publish_time"), F.col("measurement_date")).alias("days_late"),
+        F.datediff(utc_day(F.col("publish_time")), F.col("measurement_date")).alias("days_late"),
     )
     return late.groupBy("measurement_type_id").agg(
         F.count(F.lit(1)).alias("readings"),
