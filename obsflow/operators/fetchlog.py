@@ -83,7 +83,8 @@ def request_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(status, used)``; ``status`` has ``request_id``,
     ``pages_needed``, ``pages_ok``, ``records`` (of used needed pages),
-    ``succeeded``.
+    ``succeeded``; ``used`` holds the used pages at needed offsets only, so a
+    page beyond the first page's count is never read.
     """
     used = used_pages(parsed)
     counts = record_counts(used)
@@ -94,7 +95,7 @@ def request_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("results").alias("pages_ok"),
         F.coalesce(F.sum("results"), F.lit(0)).alias("records"),
     ).withColumn("succeeded", F.col("pages_needed") == F.col("pages_ok"))
-    return status, used
+    return status, used.join(needed, ["request_id", "page_offset"], "left_semi")
 
 
 def request_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:

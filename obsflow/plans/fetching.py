@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.operators import fetchlog
+from obsflow.plans.sqlparts import lenient_day, number_field, text_field
 from obsflow.sources import tables
 from obsflow.sources.messages import encode_variant_messages, land_messages, read_landed
 
@@ -125,6 +126,31 @@ def fetched_measurements(spark: SparkSession, root: str) -> DataFrame:
     return fetchlog.typed_fetched_measurements(records)
 
 
+FETCHED_MEASUREMENTS_SQL = f"""WITH {_ATTEMPTS_SQL},
+pages AS (
+  SELECT u.request_id, u.page_offset, u.body
+  FROM used u
+  JOIN needed n ON n.request_id = u.request_id AND n.page_offset = u.page_offset
+  JOIN outcomes o ON o.request_id = u.request_id
+  WHERE o.outcome = 'succeeded' AND o.endpoint = 'data'
+),
+recs AS (
+  SELECT request_id, page_offset, i + 1 AS position, json_extract(body, '$.results[' || i || ']') AS rec
+  FROM pages, range(CAST(coalesce(json_array_length(body, '$.results'), 0) AS BIGINT)) t(i)
+),
+fields AS (
+  SELECT request_id, page_offset, position,
+         {text_field('rec', 'station')} AS station_id,
+         {text_field('rec', 'datatype')} AS measurement_type_id,
+         {text_field('rec', 'date')} AS date_text,
+         {number_field('rec', 'value')} AS measurement
+  FROM recs
+)
+SELECT request_id, page_offset, CAST(position AS INTEGER) AS position, station_id, measurement_type_id,
+       {lenient_day('date_text')} AS measurement_date, measurement
+FROM fields"""
+
+
 def store_fetch_log(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataFrame]:
     """Copy the planned requests and their page attempts into ``work``.
 

@@ -144,3 +144,11 @@ def test_ingest_refresh_loop_never_adds_gaps(spark):
     last = rounds[-1]
     assert last["missing_after"] == 0 or last["missing_after"] == last["missing_before"]
     assert rounds[0]["missing_after"] < rounds[0]["missing_before"]
+
+
+def test_pages_beyond_the_count_are_not_read(spark):
+    # Made-up log: the first page says 1 record, yet a page at 1001 exists too.
+    rec = [{"station": "S1", "datatype": "TMAX", "date": "2023-03-09T00:00:00", "value": 1.0}]
+    pages = spark.createDataFrame([_page(1, 1, 1, 1, rec), _page(1, 1001, 1, 1, rec * 3)], PAGES)
+    reqs = spark.createDataFrame([(1, 1, "FIPS:08", "data", "{}", T)], REQUESTS)
+    assert fetchlog.fetched_records(reqs, pages).count() == 1

@@ -45,6 +45,7 @@ CASES = [
     (fetching.fetch_summary, fetching.FETCH_SUMMARY_SQL),
     (fetching.error_breakdown, fetching.ERROR_BREAKDOWN_SQL),
     (fetching.ingest_run, fetching.INGEST_RUN_SQL),
+    (fetching.fetched_measurements, fetching.FETCHED_MEASUREMENTS_SQL),
 ]
 
 
