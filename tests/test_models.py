@@ -185,3 +185,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = models.measurement(m).drop("loaded_at").collect()
     b = models.measurement(m.repartition(5).orderBy(F.rand(7))).drop("loaded_at").collect()
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def test_starter_example_key_tests(spark):
+    first, second = models.starter_example(spark)
+    report = {(r["table_name"], r["check_name"]): r["passed"] for r in quality.check_report(
+        [("first", first, "id"), ("second", second, "id")]).collect()}
+    assert report == {("first", "unique"): True, ("first", "not_null"): False,
+                      ("second", "unique"): True, ("second", "not_null"): True}
