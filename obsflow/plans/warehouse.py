@@ -46,7 +46,9 @@ def merge_stations(spark: SparkSession, target: str, source: DataFrame, work: st
     ids never match.  The merged table replaces the target via staging.
     """
     current = spark.read.parquet(target).select(*STATION_TABLE)
-    merged = upsert(current, source.select(*STATION_TABLE), ["id"])
+    tables.replace_table(source.select(*STATION_TABLE), f"{work}/_source_stations")
+    source = spark.read.parquet(f"{work}/_source_stations")
+    merged = upsert(current, source, ["id"])
     tables.staged_replace(merged, target, f"{work}/_staging_stations")
     return spark.read.parquet(target).select(*STATION_TABLE)
 
@@ -64,7 +66,9 @@ def merge_facts(spark: SparkSession, target: str, source: DataFrame, work: str)
     NULL key part never match, so they are kept or added.
     """
     current = read_facts(spark, target)
-    source = with_fact_partition(source.select(*FACT_TABLE))
+    # The source is stored once: both the touched months and the merge read it.
+    tables.replace_table(with_fact_partition(source.select(*FACT_TABLE)), f"{work}/_source_facts")
+    source = spark.read.parquet(f"{work}/_source_facts").select(*FACT_TABLE, FACT_PARTITION)
     touched = source.select(FACT_PARTITION).distinct()
     in_touched = current.join(
         touched, current[FACT_PARTITION].eqNullSafe(touched[FACT_PARTITION]), "left_semi"
