@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from obsflow.operators.decode import decode, payload_problem, route, typed_measurements
 from obsflow.operators.keyed import load_time, with_seeds
 from obsflow.plans import models
+from obsflow.plans.sqlparts import DECODE_MEASUREMENTS_CTE, MESSAGES_CTE
 from obsflow.plans.warehouse import (
     FACT_PARTITION,
     FACT_TABLE,
@@ -265,3 +266,15 @@ def stream_temperature_mart(spark: SparkSession, root: str) -> DataFrame:
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+# Reference SQL of the streams' final state (DuckDB, over the input table).
+STREAM_DEDUP_MESSAGES_SQL = """SELECT DISTINCT subscription_name, message_id, publish_time, data, attributes
+FROM weather_messages"""
+
+STREAM_LAND_MESSAGES_SQL = f"""WITH {MESSAGES_CTE}
+SELECT subscription_name, message_id, publish_time, data, attributes, record_type FROM msg"""
+
+STREAM_DECODE_QUARANTINE_SQL = f"""WITH {DECODE_MEASUREMENTS_CTE}
+SELECT t.* FROM typed t
+WHERE t.message_id IN (SELECT message_id FROM payload WHERE record_type = 'measurement' AND _obj IS NOT NULL)"""

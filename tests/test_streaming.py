@@ -14,7 +14,7 @@ from obsflow.plans import models
 from obsflow.plans.warehouse import FACT_TABLE, STATION_TABLE
 from obsflow.sources import tables
 from obsflow.streaming import jobs as streams
-from support import data_dir
+from support import assert_same, data_dir
 
 PARTS = 4
 
@@ -132,3 +132,13 @@ def test_temperature_mart_stream_equals_batch(spark, work, root):
     want = models.temperature(models.measurement(m), models.station_dim(m), models.measurement_type_dim(m))
     cols = [c for c in want.columns if c != "loaded_at"]
     assert _rows(out, cols) == _rows(want, cols)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (streams.stream_dedup_messages, streams.STREAM_DEDUP_MESSAGES_SQL),
+    (streams.stream_land_messages, streams.STREAM_LAND_MESSAGES_SQL),
+    (streams.stream_decode_quarantine, streams.STREAM_DECODE_QUARANTINE_SQL),
+], ids=["dedup", "land", "decode_quarantine"])
+def test_stream_final_state_matches_reference_sql(spark, job, sql):
+    odd = data_dir("odd")
+    assert_same(job(spark, odd), sql, odd)
