@@ -17,6 +17,7 @@ from obsflow.operators import quality
 from obsflow.operators.keyed import latest_per_key, load_time, stamp, upsert
 from obsflow.plans import models
 from obsflow.plans.landing import messages
+from obsflow.plans.sqlparts import DECODE_MEASUREMENTS_CTE
 from obsflow.sources import tables
 
 STATION_TABLE = ["id", "name", "elevation", "latitude", "longitude", "publish_time", "message_id", "loaded_at"]
@@ -180,6 +181,11 @@ def rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return refresh(spark, root, tables.new_work_dir(spark, "rebuild_warehouse"), full=True)
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """An instant as a local timestamp in UTC, whatever the session time zone."""
+    return F.to_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")
+
+
 def replay_series_merge(spark: SparkSession, root: str) -> DataFrame:
     """The fact after replaying every ingest run's series-grain merge in order.
 
@@ -196,7 +202,7 @@ def replay_series_merge(spark: SparkSession, root: str) -> DataFrame:
     * a key without NULL parts keeps the row of the last run that merged it;
       a row with a NULL key part never matches, so it is added once per run.
 
-    ``loaded_at`` is the start of the run that wrote the row.
+    ``loaded_at`` is the start of the run that wrote the row (UTC).
     """
     runs = tables.read_table(spark, root, tables.INGEST_RUNS).select("started_at")
     starts = sorted(r[0] for r in runs.collect())  # fixed-size run calendar
@@ -215,7 +221,7 @@ def replay_series_merge(spark: SparkSession, root: str) -> DataFrame:
     )
 
     def run_time(idx: Column) -> Column:
-        return F.element_at(start_arr, idx).cast("timestamp_ntz")
+        return utc_wall_time(F.element_at(start_arr, idx))
 
     keyed = spans.where(_not_null_keys(models.FACT_KEYS))
     final_keyed = latest_per_key(
@@ -241,7 +247,28 @@ def replay_series_merge_stepwise(spark: SparkSession, root: str, work: str) -> D
     for i, t in enumerate(runs):
         visible = typed.where(F.col("publish_time") <= F.lit(t))
         latest = latest_per_key(visible, models.SERIES_KEYS).select(
-            *models.FACT_KEYS, "measurement", F.lit(t).cast("timestamp_ntz").alias("loaded_at"))
+            *models.FACT_KEYS, "measurement", utc_wall_time(F.lit(t)).alias("loaded_at"))
         current = spark.read.parquet(target)
         tables.staged_replace(upsert(current, latest, models.FACT_KEYS), target, f"{work}/_stage_{i}")
     return spark.read.parquet(target)
+
+
+REPLAY_SERIES_MERGE_SQL = f"""WITH {DECODE_MEASUREMENTS_CTE},
+visible AS (
+  SELECT r.started_at AS run_at, t.station_id, t.measurement_type_id, t.measurement_date, t.measurement
+  FROM ingest_runs r JOIN typed t ON t.publish_time <= r.started_at
+  QUALIFY row_number() OVER (PARTITION BY r.started_at, t.station_id, t.measurement_type_id
+                             ORDER BY t.publish_time DESC, t.message_id DESC) = 1
+),
+keyed AS (
+  SELECT * FROM visible
+  WHERE station_id IS NOT NULL AND measurement_type_id IS NOT NULL AND measurement_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, measurement_type_id, measurement_date ORDER BY run_at DESC) = 1
+),
+unkeyed AS (
+  SELECT * FROM visible
+  WHERE station_id IS NULL OR measurement_type_id IS NULL OR measurement_date IS NULL
+)
+SELECT station_id, measurement_type_id, measurement_date, measurement,
+       CAST(run_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at
+FROM (SELECT * FROM keyed UNION ALL SELECT * FROM unkeyed)"""

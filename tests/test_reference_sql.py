@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from obsflow.plans import backfill, fetching, landing, marts
+from obsflow.plans import backfill, fetching, landing, marts, warehouse
 from support import assert_same, data_dir
 
 CASES = [
@@ -46,6 +46,7 @@ CASES = [
     (fetching.error_breakdown, fetching.ERROR_BREAKDOWN_SQL),
     (fetching.ingest_run, fetching.INGEST_RUN_SQL),
     (fetching.fetched_measurements, fetching.FETCHED_MEASUREMENTS_SQL),
+    (warehouse.replay_series_merge, warehouse.REPLAY_SERIES_MERGE_SQL),
 ]
 
 
