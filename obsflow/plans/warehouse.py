@@ -191,45 +191,52 @@ def replay_series_merge(spark: SparkSession, root: str) -> DataFrame:
 
     Run k sees the reading messages published at or before its start and
     merges the newest reading of every station-type series on (station,
-    type, date).  Instead of 93 table rewrites the result is derived in one
-    plan with the same outcome:
-
-    * each message falls in the first run that sees it (its *bucket*); the
-      newest message of a series and bucket is found map-side;
-    * every non-empty bucket's winner is newer than all earlier messages of
-      its series, so it is the series' merged row from its bucket's run up to
-      the run before the series' next non-empty bucket;
+    type, date).  Instead of one table rewrite per run the result is derived
+    in one plan with the same outcome:
+
+    * each message falls in the first run that sees it (its *bucket*): runs
+      are numbered by start, each run's interval (previous start, start] is
+      exploded into the calendar days it spans, and messages join it on their
+      publish day plus the interval bounds, a range join that costs one or two
+      candidate rows per message;
+    * the newest message of a series and bucket is found map-side; every
+      non-empty bucket's winner is newer than all earlier messages of its
+      series, so it is the series' merged row from its bucket's run up to the
+      run before the series' next non-empty bucket;
     * a key without NULL parts keeps the row of the last run that merged it;
       a row with a NULL key part never matches, so it is added once per run.
 
     ``loaded_at`` is the start of the run that wrote the row (UTC).
     """
-    runs = tables.read_table(spark, root, tables.INGEST_RUNS).select("started_at")
-    starts = sorted(r[0] for r in runs.collect())  # fixed-size run calendar
-    n_runs = len(starts)
-    start_arr = F.array(*[F.lit(t) for t in starts]) if starts else F.array().cast("array<timestamp>")
-    typed = models.typed_readings(messages(spark, root))
-    bucket = F.size(F.filter(start_arr, lambda t: t < F.col("publish_time"))) + 1
-    seen = typed.withColumn("bucket", bucket).where(F.col("bucket") <= n_runs)
-    winners = latest_per_key(
-        seen.select(*models.SERIES_KEYS, "bucket", "measurement_date", "measurement", "publish_time", "message_id"),
-        models.SERIES_KEYS + ["bucket"],
-    )
+    order = Window.orderBy("started_at")
+    runs = tables.read_table(spark, root, tables.INGEST_RUNS).select("started_at").distinct()
+    ranked = runs.select("started_at", F.row_number().over(order).alias("k"),
+                         F.lag("started_at").over(order).alias("prev"))
+    bounds = ranked.agg(F.min("started_at").alias("first"), F.max("started_at").alias("last"),
+                        F.max("k").alias("n"))
+    first, last, n_runs = (bounds.select(c).scalar() for c in ("first", "last", "n"))
+    run_days = ranked.where(F.col("prev").isNotNull()).select(
+        "k", "prev", "started_at",
+        F.explode(F.sequence(F.to_date("prev"), F.to_date("started_at"))).alias("day"))
+    typed = models.typed_readings(messages(spark, root)).select(
+        *models.SERIES_KEYS, "measurement_date", "measurement", "publish_time", "message_id")
+    early = typed.where(F.col("publish_time") <= first).withColumn("bucket", F.lit(1))
+    later = typed.where((F.col("publish_time") > first) & (F.col("publish_time") <= last)).join(
+        run_days,
+        (F.to_date(typed["publish_time"]) == run_days["day"])
+        & (typed["publish_time"] > run_days["prev"]) & (typed["publish_time"] <= run_days["started_at"]),
+    ).select(*typed.columns, F.col("k").alias("bucket"))
+    winners = latest_per_key(early.unionByName(later), models.SERIES_KEYS + ["bucket"])
     series = Window.partitionBy(*models.SERIES_KEYS).orderBy("bucket")
-    spans = winners.withColumn(
-        "last_run", F.coalesce(F.lead("bucket").over(series) - 1, F.lit(n_runs))
-    )
-
-    def run_time(idx: Column) -> Column:
-        return utc_wall_time(F.element_at(start_arr, idx))
-
+    spans = winners.withColumn("last_run", F.coalesce(F.lead("bucket").over(series) - 1, n_runs))
+    run_at = ranked.select(F.col("k").alias("_k"), utc_wall_time(F.col("started_at")).alias("loaded_at"))
     keyed = spans.where(_not_null_keys(models.FACT_KEYS))
     final_keyed = latest_per_key(
         keyed.select(*models.FACT_KEYS, "last_run", "measurement"), models.FACT_KEYS, ["last_run"]
-    ).select(*models.FACT_KEYS, "measurement", run_time(F.col("last_run")).alias("loaded_at"))
+    ).join(run_at, F.col("last_run") == F.col("_k")).select(*models.FACT_KEYS, "measurement", "loaded_at")
     null_rows = spans.where(~_not_null_keys(models.FACT_KEYS)).select(
         *models.FACT_KEYS, "measurement", F.explode(F.sequence(F.col("bucket"), F.col("last_run"))).alias("run")
-    ).select(*models.FACT_KEYS, "measurement", run_time(F.col("run")).alias("loaded_at"))
+    ).join(run_at, F.col("run") == F.col("_k")).select(*models.FACT_KEYS, "measurement", "loaded_at")
     return final_keyed.unionByName(null_rows)
 
 

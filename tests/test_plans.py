@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from obsflow.plans import backfill, fetching, landing, marts
+from obsflow.plans import backfill, fetching, landing, marts, warehouse
 from support import data_dir
 
 JOBS = [
     landing.route_counts, landing.decode_measurements, landing.busiest_stations, marts.temperature,
     marts.temperature_by_station, marts.daily_min_max, marts.orphan_measurements, backfill.missing_days,
     backfill.gap_history, backfill.catalog_requests, backfill.station_coverage, fetching.request_outcomes,
-    fetching.fetched_measurements,
+    fetching.fetched_measurements, warehouse.replay_series_merge, marts.reading_latency,
 ]
 
 
