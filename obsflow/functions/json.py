@@ -39,7 +39,7 @@ def parse_object(text: Column | str) -> Column:
     that rejects arrays, scalars and most trailing text.
     """
     t = _col(text)
-    trimmed = F.trim(t, F.lit(_JSON_SPACE))
+    trimmed = F.btrim(t, F.lit(_JSON_SPACE))
     is_object_text = trimmed.startswith("{") & trimmed.endswith("}")
     return F.when(is_object_text, F.try_parse_json(t))
 
