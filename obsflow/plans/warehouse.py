@@ -70,10 +70,7 @@ def merge_facts(spark: SparkSession, target: str, source: DataFrame, work: str)
     # The source is stored once: both the touched months and the merge read it.
     tables.replace_table(with_fact_partition(source.select(*FACT_TABLE)), f"{work}/_source_facts")
     source = spark.read.parquet(f"{work}/_source_facts").select(*FACT_TABLE, FACT_PARTITION)
-    touched = source.select(FACT_PARTITION).distinct()
-    in_touched = current.join(
-        touched, current[FACT_PARTITION].eqNullSafe(touched[FACT_PARTITION]), "left_semi"
-    )
+    in_touched = tables.rows_in_partitions(current, source, [FACT_PARTITION])
     merged = upsert(in_touched, source, models.FACT_KEYS)
     tables.staged_replace(merged, target, f"{work}/_staging_facts", [FACT_PARTITION], dynamic=True,
                           cluster_by=models.FACT_KEYS)

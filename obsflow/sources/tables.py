@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Names of the input tables of the weather warehouse.
 WEATHER_MESSAGES = "weather_messages"
@@ -127,3 +128,28 @@ def publish_view(spark: SparkSession, name: str, df: DataFrame, comment: str | N
     df.createOrReplaceTempView(name)
     if comment:
         spark.conf.set(f"obsflow.view.{name}.comment", comment)
+
+
+def rows_in_partitions(table: DataFrame, touched: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of a partitioned ``table`` whose partition values occur in ``touched``.
+
+    The distinct partition values of ``touched`` (at most one per partition,
+    so bounded by the table's partition count, never by its rows) become a
+    static partition filter: the scan lists and reads only those partitions.
+    NULL partition values select the NULL partition.
+    """
+    values = [tuple(r) for r in touched.select(*partition_by).distinct().collect()]
+    if len(partition_by) == 1:
+        (c,) = partition_by
+        present = [v for (v,) in values if v is not None]
+        cond = F.col(c).isin(present) if present else F.lit(False)
+        if any(v is None for (v,) in values):
+            cond = cond | F.col(c).isNull()
+        return table.where(cond)
+    cond = F.lit(False)
+    for value in values:
+        match = F.lit(True)
+        for c, v in zip(partition_by, value):
+            match = match & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
+        cond = cond | match
+    return table.where(cond)

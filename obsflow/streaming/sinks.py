@@ -156,7 +156,9 @@ def merge_newest(
         current = current.select(*[c for c in current.columns if c not in partition_by], *partition_by)
     columns = current.columns
     best = latest_per_key(incoming, keys, VERSION_ORDER)
-    stored = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in VERSION_ORDER])
+    # Only the partitions the batch touches can hold its keys.
+    candidates = tables.rows_in_partitions(current, best, partition_by) if partition_by else current
+    stored = candidates.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in VERSION_ORDER])
     cond = F.lit(True)
     for k in keys:
         cond = cond & best[k].eqNullSafe(stored[k])
@@ -171,10 +173,7 @@ def merge_newest(
     written = changed.count()
     if written == 0:
         return 0
-    base = current
-    if partition_by:
-        touched = changed.select(*partition_by).distinct()
-        base = current.join(touched, _null_safe_join(current, touched, partition_by), "left_semi")
+    base = tables.rows_in_partitions(current, changed, partition_by) if partition_by else current
     kept = base.join(changed.select(*keys), _null_safe_join(base, changed, keys), "left_anti")
     merged = kept.unionByName(changed)
     tables.staged_replace(merged, path, f"{staging}/merged", partition_by, dynamic=bool(partition_by),
