@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsflow.operators import fetchlog
 from obsflow.plans.sqlparts import lenient_day, number_field, text_field
 from obsflow.sources import tables
-from obsflow.sources.messages import encode_variant_messages, land_messages, read_landed
+from obsflow.sources.messages import encode_variant_messages, land_messages
 
 # Subscription name written on messages landed by a replayed ingest run.
 REPLAY_SUBSCRIPTION = "ingest-replay"
@@ -243,7 +243,3 @@ SELECT r.run_id, coalesce(p.requests, 0) AS requests, coalesce(p.failed_requests
        coalesce(p.seconds, 0) AS seconds
 FROM ingest_runs r LEFT JOIN per_run p USING (run_id)"""
 
-
-def landed_from_ingest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landing table written by an ingest run."""
-    return read_landed(spark, path)

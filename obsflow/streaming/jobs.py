@@ -29,8 +29,6 @@ from obsflow.streaming import sinks
 
 TYPED_SCHEMA = ("message_id string, publish_time timestamp, station_id string, measurement_type_id string, "
                 "measurement_date date, measurement double")
-QUARANTINE_SCHEMA = ("subscription_name string, message_id string, publish_time timestamp, data binary, "
-                     "attributes string, reason string")
 STATION_STATE = ("id string, name string, elevation double, latitude double, longitude double, "
                  "publish_time timestamp, message_id string, loaded_at timestamp_ntz")
 TYPE_STATE = "id string, name string, publish_time timestamp, message_id string, loaded_at timestamp_ntz"
