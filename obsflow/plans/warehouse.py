@@ -17,7 +17,7 @@ from obsflow.operators import quality
 from obsflow.operators.keyed import latest_per_key, load_time, stamp, upsert
 from obsflow.plans import models
 from obsflow.plans.landing import messages
-from obsflow.plans.sqlparts import DECODE_MEASUREMENTS_CTE
+from obsflow.plans.sqlparts import DECODE_MEASUREMENTS_CTE, MODELS_CTE
 from obsflow.sources import tables
 
 STATION_TABLE = ["id", "name", "elevation", "latitude", "longitude", "publish_time", "message_id", "loaded_at"]
@@ -276,3 +276,22 @@ unkeyed AS (
 SELECT station_id, measurement_type_id, measurement_date, measurement,
        CAST(run_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at
 FROM (SELECT * FROM keyed UNION ALL SELECT * FROM unkeyed)"""
+
+
+# Reference SQL of the merges, without the load time (which differs by run).
+UPSERT_MEASUREMENTS_SQL = f"""WITH {DECODE_MEASUREMENTS_CTE}
+SELECT s.station_id, s.measurement_type_id, s.measurement_date, s.measurement, s.publish_time, s.message_id
+FROM stored_measurements s
+WHERE NOT EXISTS (SELECT 1 FROM measurement_day m
+                  WHERE m.station_id = s.station_id AND m.measurement_type_id = s.measurement_type_id
+                    AND m.measurement_date = s.measurement_date)
+UNION ALL
+SELECT station_id, measurement_type_id, measurement_date, measurement, publish_time, message_id
+FROM measurement_day"""
+
+UPSERT_STATIONS_SQL = f"""WITH {MODELS_CTE}
+SELECT s.id, s.name, s.elevation, s.latitude, s.longitude, s.publish_time, s.message_id
+FROM stored_stations s
+WHERE NOT EXISTS (SELECT 1 FROM station_dim d WHERE d.id = s.id)
+UNION ALL
+SELECT id, name, elevation, latitude, longitude, publish_time, message_id FROM station_dim"""

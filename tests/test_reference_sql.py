@@ -74,3 +74,16 @@ def test_model_matches_reference_sql(spark, scale, job, sql):
     df = job(spark, root)
     assert df.select("loaded_at").distinct().count() <= 1
     assert_same(df, sql, root)
+
+
+MERGE_CASES = [
+    (warehouse.upsert_stations, warehouse.UPSERT_STATIONS_SQL),
+    (warehouse.upsert_measurements, warehouse.UPSERT_MEASUREMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", MERGE_CASES, ids=[c[0].__name__ for c in MERGE_CASES])
+def test_merge_matches_reference_sql(spark, scale, job, sql):
+    root = data_dir(scale)
+    assert_same(job(spark, root), sql, root)
