@@ -295,3 +295,50 @@ FROM stored_stations s
 WHERE NOT EXISTS (SELECT 1 FROM station_dim d WHERE d.id = s.id)
 UNION ALL
 SELECT id, name, elevation, latitude, longitude, publish_time, message_id FROM station_dim"""
+
+
+def _key_report_sql(stations: str, fact: str) -> str:
+    """Key tests of the four tables built from the given station and fact CTEs."""
+    return f"""WITH {MODELS_CTE},
+st AS ({stations}),
+fa AS ({fact}),
+ty AS (SELECT id, name FROM measurement_type_dim),
+te AS (
+  SELECT sd.id AS station_id, mtd.id AS measurement_type_id, m.measurement_date
+  FROM fa m JOIN st sd ON m.station_id = sd.id JOIN ty mtd ON m.measurement_type_id = mtd.id
+  WHERE mtd.id IN ('TMIN', 'TMAX')
+),
+keys AS (
+  SELECT 'station_dim' AS t, id AS k FROM st
+  UNION ALL SELECT 'measurement_type_dim', id FROM ty
+  UNION ALL SELECT 'measurement', station_id || measurement_type_id || strftime(measurement_date, '%Y-%m-%d') FROM fa
+  UNION ALL SELECT 'temperature', station_id || measurement_type_id || strftime(measurement_date, '%Y-%m-%d') FROM te
+),
+counts AS (SELECT t, k, count(*) AS n FROM keys GROUP BY t, k),
+summary AS (
+  SELECT t, count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS uniq,
+         coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS nn
+  FROM counts GROUP BY t
+),
+names AS (SELECT * FROM (VALUES ('station_dim'), ('measurement_type_dim'), ('measurement'), ('temperature')) v(t)),
+report AS (SELECT names.t, coalesce(uniq, 0) AS uniq, coalesce(nn, 0) AS nn FROM names LEFT JOIN summary USING (t))
+SELECT t AS table_name, 'unique' AS check_name, uniq AS failures, uniq = 0 AS passed FROM report
+UNION ALL
+SELECT t, 'not_null', nn, nn = 0 FROM report"""
+
+
+REBUILD_WAREHOUSE_SQL = _key_report_sql(
+    "SELECT id, name, elevation, latitude, longitude FROM station_dim",
+    "SELECT station_id, measurement_type_id, measurement_date, measurement FROM measurement_day",
+)
+
+REFRESH_WAREHOUSE_SQL = _key_report_sql(
+    """SELECT s.id, s.name, s.elevation, s.latitude, s.longitude FROM stored_stations s
+       WHERE NOT EXISTS (SELECT 1 FROM station_dim d WHERE d.id = s.id)
+       UNION ALL SELECT id, name, elevation, latitude, longitude FROM station_dim""",
+    """SELECT s.station_id, s.measurement_type_id, s.measurement_date, s.measurement FROM stored_measurements s
+       WHERE NOT EXISTS (SELECT 1 FROM measurement_day m
+                         WHERE m.station_id = s.station_id AND m.measurement_type_id = s.measurement_type_id
+                           AND m.measurement_date = s.measurement_date)
+       UNION ALL SELECT station_id, measurement_type_id, measurement_date, measurement FROM measurement_day""",
+)

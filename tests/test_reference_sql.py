@@ -79,6 +79,8 @@ def test_model_matches_reference_sql(spark, scale, job, sql):
 MERGE_CASES = [
     (warehouse.upsert_stations, warehouse.UPSERT_STATIONS_SQL),
     (warehouse.upsert_measurements, warehouse.UPSERT_MEASUREMENTS_SQL),
+    (warehouse.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
+    (warehouse.rebuild_warehouse, warehouse.REBUILD_WAREHOUSE_SQL),
 ]
 
 
