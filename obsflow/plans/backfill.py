@@ -260,3 +260,25 @@ KEY_TEST_REPORT_SQL = f"""SELECT table_name, check_name, failures, failures = 0
 {_key_sql('stored_stations', 'id')}
 UNION ALL
 {_key_sql('stored_measurements', _FACT_KEY)})"""
+
+
+PLAN_INGEST_REQUESTS_SQL = f"""WITH {_WINDOW},
+miss AS (SELECT g.day_, g.station_id FROM grid g
+         WHERE NOT EXISTS (SELECT 1 FROM stored_measurements m
+                           WHERE m.measurement_date = g.day_ AND m.station_id = g.station_id)),
+ranges AS (SELECT station_id, strftime(min(day_), '%Y-%m-%d') AS startdate,
+                  strftime(max(day_), '%Y-%m-%d') AS enddate FROM miss GROUP BY station_id),
+regions AS (SELECT DISTINCT location_id FROM fetch_requests)
+SELECT 'datatypes' AS endpoint, location_id AS locationid, CAST(NULL AS VARCHAR) AS stationid,
+       MAP {{'locationid': location_id, 'enddate': '2000-01-01'}} AS params
+FROM regions
+UNION ALL
+SELECT 'stations', location_id, NULL,
+       MAP {{'locationid': location_id, 'enddate': '2000-01-01',
+            'startdate': strftime(DATE '{AS_OF.isoformat()}' - INTERVAL 7 DAY, '%Y-%m-%d')}}
+FROM regions
+UNION ALL
+SELECT 'data', NULL, station_id,
+       MAP {{'datasetid': 'GHCND', 'stationid': station_id, 'units': 'metric',
+            'startdate': startdate, 'enddate': enddate}}
+FROM ranges"""

@@ -152,3 +152,11 @@ def test_pages_beyond_the_count_are_not_read(spark):
     pages = spark.createDataFrame([_page(1, 1, 1, 1, rec), _page(1, 1001, 1, 1, rec * 3)], PAGES)
     reqs = spark.createDataFrame([(1, 1, "FIPS:08", "data", "{}", T)], REQUESTS)
     assert fetchlog.fetched_records(reqs, pages).count() == 1
+
+
+def test_plan_lists_type_catalogs_then_station_catalogs_then_backfills(spark):
+    from obsflow.plans import backfill
+    endpoints = [r["endpoint"] for r in backfill.plan_ingest_requests(spark, data_dir("sf0.01")).collect()]
+    rank = {"datatypes": 0, "stations": 1, "data": 2}
+    assert endpoints and [rank[e] for e in endpoints] == sorted(rank[e] for e in endpoints)
+    assert "data" in endpoints

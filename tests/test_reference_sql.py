@@ -40,6 +40,7 @@ CASES = [
     (backfill.station_coverage, backfill.STATION_COVERAGE_SQL),
     (backfill.concatenated_key_collisions, backfill.CONCATENATED_KEY_COLLISIONS_SQL),
     (backfill.key_test_report, backfill.KEY_TEST_REPORT_SQL),
+    (backfill.plan_ingest_requests, backfill.PLAN_INGEST_REQUESTS_SQL),
     (fetching.paged_fetch_plan, fetching.PAGED_FETCH_PLAN_SQL),
     (fetching.request_outcomes, fetching.REQUEST_OUTCOMES_SQL),
     (fetching.fetch_summary, fetching.FETCH_SUMMARY_SQL),
