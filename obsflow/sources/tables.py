@@ -42,24 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Taken from the SparkContext checkpoint directory or the
-    ``spark.checkpoint.dir`` setting.  Jobs that store tables or streaming
-    checkpoints put them below it, so that every executor can reach them.
+    ``spark.checkpoint.dir`` setting, else the warehouse folder, which a
+    cluster shares too.  Jobs that store tables or streaming checkpoints put
+    them below it, so that every executor can reach them.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = sc.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        try:
-            found = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            found = None
-    if not found:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
-            "shared folder before running jobs that store tables"
-        )
-    return found.rstrip("/")
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    return (found or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
