@@ -47,21 +47,22 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def _word_hashes(words: pa.StringArray) -> np.ndarray:
     """64-bit hash of every word, from its bytes taken eight at a time."""
     data, offsets = string_bytes(words)
-    sizes = np.diff(offsets)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    out = _mix(sizes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    live, at = np.flatnonzero(sizes > 0), 0
+    # Eight bytes from any position on, as one integer.
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    keep = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    sizes, starts = np.diff(offsets), offsets[:-1]
+    out = _mix((eights[starts] & keep[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    live, at = np.flatnonzero(sizes > 8), 8
     while len(live):
-        block = np.lib.stride_tricks.sliding_window_view(padded, 8)[offsets[live] + at]
-        block = np.where(np.arange(8) < (sizes[live] - at)[:, None], block, 0).astype(np.uint8)
-        out[live] = _mix(out[live] * np.uint64(0x100000001B3) + block.view("<u8")[:, 0])
+        part = eights[starts[live] + at] & keep[np.minimum(sizes[live] - at, 8)]
+        out[live] = _mix(out[live] * np.uint64(0x100000001B3) + part)
         at += 8
         live = live[sizes[live] > at]
     return out
 
 
-def shingle_sets(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed n-grams of every text, sorted within it, and the texts' offsets.
+def shingles(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of every text in their order, repeats included, and the texts' offsets.
 
     A-Z are lower-cased and words end at ASCII white space.  A text with fewer
     words than ``size`` has its whole sequence as one n-gram, one without words
@@ -69,26 +70,32 @@ def shingle_sets(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarr
     """
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
     words = lists.flatten()
-    text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
     filled = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    coded = words.dictionary_encode()
-    hashes = _word_hashes(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)][filled]
-    text = text[filled]
-    counts = np.bincount(text, minlength=len(texts))
-    starts = offsets_of(counts)[:-1]
-    place = np.arange(len(text)) - starts[text]
-    length = np.minimum(counts, size)
-    first = place <= (counts - length)[text]
-    at, owner = np.flatnonzero(first), text[first]
-    grams = _mix(length[owner].astype(np.uint64))
+    starts = lists.offsets.to_numpy()
+    bounds = offsets_of(filled)[starts - starts[0]]
+    counts = np.diff(bounds)
+    hashes = np.concatenate([_word_hashes(words)[filled], np.zeros(size, np.uint64)])
+    sums = np.zeros(len(hashes) - size, np.uint64)
     for k in range(size):
-        inside = k < length[owner]
-        grams = np.where(inside, _mix(grams * np.uint64(3) + hashes[np.minimum(at + k, len(text) - 1)]), grams)
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
+        sums += hashes[k : k + len(sums)] * np.uint64(2 * k * 0x5851F42D4C957F2D + 1 & (1 << 64) - 1)
+    made = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    for i in short.tolist():
+        own = hashes[bounds[i] : bounds[i + 1]]
+        sums[bounds[i]] = sum((int(h) * (2 * k * 0x5851F42D4C957F2D + 1) for k, h in enumerate(own)), len(own)) & (1 << 64) - 1
+    place = np.arange(len(sums)) - np.repeat(bounds[:-1], counts)
+    return _mix(sums[place < np.repeat(made, counts)]), offsets_of(made)
+
+
+def shingle_sets(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of every text, sorted within it, and the texts' offsets."""
+    grams, offsets = shingles(texts, size)
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        grams[a:b].sort()
     fresh = np.ones(len(grams), bool)
-    fresh[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    return grams[fresh], offsets_of(np.bincount(owner[fresh], minlength=len(texts)))
+    fresh[1:] = grams[1:] != grams[:-1]
+    fresh[offsets[:-1][np.diff(offsets) > 0]] = True
+    return grams[fresh], offsets_of(fresh)[offsets]
 
 
 def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
@@ -101,7 +108,7 @@ def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int32)
         for part in (s for b in batches for s in slices(b, "text")):
-            grams, _ = shingle_sets(part.column("text"), size)
+            grams, _ = shingles(part.column("text"), size)
             total += np.bincount((grams >> np.uint64(44)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
         chunks = [total[a : a + CHUNK].tobytes() for a in range(0, COUNTERS, CHUNK)]
         yield pa.record_batch([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "counts"])
@@ -116,7 +123,7 @@ def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
     counted = docs.select("text").mapInArrow(count, "chunk int, counts binary")
     rows = counted.groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect()
     total = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows)] or [np.zeros(COUNTERS, np.int64)])
-    usual = 2 * total.mean() + 8
+    usual = total.mean() + 4 * total.mean() ** 0.5 + 8
     return np.ceil(np.log2(np.maximum(total / usual, 1))).astype(np.uint8)
 
 
@@ -132,7 +139,11 @@ def _describe(docs: DataFrame, classes: np.ndarray, size: int, percent: int) ->
             bits = PARITY_WORDS * 64
             flips = np.bincount(owner * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=len(sizes) * bits) & 1
             parity = np.packbits(flips.astype(np.uint8).reshape(-1, bits), axis=1).view("<i8")
-            order = np.lexsort((grams, shared.value[(grams >> np.uint64(44)).astype(np.int64)], owner))
+            rank = shared.value[(grams >> np.uint64(44)).astype(np.int64)]
+            order = np.arange(len(grams))
+            for i in np.unique(owner[rank > 0]).tolist():
+                own = slice(offsets[i], offsets[i + 1])
+                order[own] = offsets[i] + np.argsort(rank[own], kind="stable")
             prefix = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
             in_prefix = np.arange(len(grams)) - offsets[owner] < prefix[owner]
             data = grams.tobytes()
@@ -156,8 +167,11 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return F.expr(f"least({na}, {nb}) * 100 >= greatest({na}, {nb}) * {percent} AND ({apart}) * {100 + percent} <= ({na} + {nb}) * {100 - percent}")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that reach the similarity, by overlaps counted per fragment and summed."""
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
+    """The pairs (a, b) that reach the similarity, by overlaps counted per fragment and summed.
+
+    The cut sets of all documents in ``pairs`` are stored at ``path``.
+    """
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b, "text")):
             grams, offsets = shingle_sets(part.column("text"), size)
@@ -174,6 +188,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     cut = docs.join(wanted, "doc_id", "left_semi").mapInArrow(fragments, "doc_id long, fragment int, grams array<long>")
+    cut.write.parquet(path)
+    cut = docs.sparkSession.read.parquet(path)
     left = cut.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("left"))
     right = cut.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("right"))
     overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("both"))
@@ -224,7 +240,8 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     near = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b")).where("a != b")
     near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    first = stored(_linked(stored(described(near), "near"), docs, size, percent), "first")
+    near = stored(described(near), "near")
+    first = stored(_linked(near, docs, size, percent, f"{folder}/near-sets"), "first")
     component = connected_components(first, f"{folder}/first-components")
 
     # What is left: pairs of one bucket in different components.
@@ -238,7 +255,7 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
     across = (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
     rest = x.join(y, [*same, across & _may_link("x", "y", percent)]).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     rest = stored(rest.join(near, ["a", "b"], "left_anti"), "rest")
-    links = first.unionByName(_linked(rest, docs, size, percent))
+    links = first.unionByName(_linked(rest, docs, size, percent, f"{folder}/rest-sets"))
     component = connected_components(stored(links, "links"), f"{folder}/components")
 
     # Copies follow the document that stands for them.

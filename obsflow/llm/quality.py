@@ -28,47 +28,41 @@ RULES = {
 }
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words that lie in 3-word windows found twice or more, compared by 64-bit hashes."""
-    def covered(found: Column) -> Column:
-        def repeats(x: Column, i: Column) -> Column:
-            before, after = F.get(found, i - 1)["gram"], F.get(found, i + 1)["gram"]
-            return F.coalesce(before == x["gram"], F.lit(False)) | F.coalesce(after == x["gram"], F.lit(False))
+def measured(docs: DataFrame) -> DataFrame:
+    """The rows with the base measures of their ``text`` as further columns.
 
-        at = F.transform(F.filter(found, repeats), lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(at)))
-
-    def windows(hashes: Column) -> Column:
-        at = F.sequence(F.lit(0), F.size(hashes) - 3)
-        grams = F.transform(at, lambda i: F.struct(F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("gram"), i.alias("at")))
-        return F.transform(F.array(F.sort_array(grams)), covered)[0]
-
-    # transform(array(x), f)[0] evaluates x once for all its uses in f.
-    return F.when(F.size(words) < 3, 0).otherwise(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), windows)[0])
-
-
-def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows with their base measures as further columns.
-
-    Null text counts as empty.  A generator emits the measures, so that later
-    filters on them use the values instead of computing them again.
+    Repeated 3-word windows are found by sorting their hashes, each with its
+    position in the low bits; equal neighbours are then compared by the full 64
+    bits.  A generator emits the measures, so that later filters on them use
+    the values instead of computing them again.
     """
-    text = F.coalesce(text_column, F.lit(""))
-    words = F.filter(F.split(text, SPACE), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != "")
-
-    def measures(x: Column) -> Column:
-        return F.struct(
-            F.size(x["words"]).cast("long").alias("n_words"),
-            F.length(F.array_join(x["words"], "")).cast("long").alias("word_chars"),
-            F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-            F.size(x["lines"]).cast("long").alias("n_lines"),
-            (F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))).cast("long").alias("n_dup_lines"),
-            _repeated_words(x["words"]).cast("long").alias("n_repeat_words"),
-        )
-
-    parts = F.array(F.struct(words.alias("words"), lines.alias("lines")))
-    rows = docs.select("*", F.inline(F.transform(parts, measures)))
+    text = F.coalesce("text", F.lit(""))
+    space = F.lit(" \t\n\x0b\x0c\r")
+    inner = F.btrim(text, space)
+    steps = docs.select("*", F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACE)).alias("_words"))
+    steps = steps.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: F.btrim(line, space) != ""))
+    at = F.when(F.size("_words") < 3, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.size("_words") - 3))
+    steps = steps.withColumn("_grams", F.transform(at, lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))))
+    steps = steps.withColumn("_sorted", F.sort_array(F.transform("_grams", lambda x, i: x.bitwiseAND(F.lit(-(1 << 24))).bitwiseOR(i.cast("long")))))
+
+    def place(x: Column) -> Column:
+        return x.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+
+    def same(x: Column, y: Column) -> Column:
+        close = F.shiftright(x, 24) == F.shiftright(y, 24)
+        return F.coalesce(close & (F.get("_grams", place(x)) == F.get("_grams", place(y))), F.lit(False))
+
+    found = F.filter("_sorted", lambda x, i: same(x, F.get("_sorted", i - 1)) | same(x, F.get("_sorted", i + 1)))
+    covered = F.flatten(F.transform(found, lambda x: F.array(place(x), place(x) + 1, place(x) + 2)))
+    measures = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.size("_lines").cast("long").alias("n_lines"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"),
+    )
+    rows = steps.select(*docs.columns, F.inline(F.array(measures)))
     return rows.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
 
@@ -88,14 +82,14 @@ def rule_order(rows: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE
     return sorted(rules, key=lambda name: -found[name][0] / max(found[name][1] - idle, 1e-4))
 
 
-def judge(docs: DataFrame, rules: dict[str, str] = RULES, text_column: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """The rows with their measures, ``base_failed`` and ``kept``.
 
     ``kept`` is false where the base measures fail or any rule rejects.  Empty
     and null texts fail; repeated rows are judged alike; an empty table gives no
     rows.  Columns of the input named like a measure must be renamed before.
     """
-    rows = measured(docs.withColumn("text", F.coalesce(text_column, F.lit(""))))
+    rows = measured(docs.withColumn("text", F.coalesce("text", F.lit(""))))
     kept = F.when(F.col("base_failed"), False)
     for name in rule_order(rows.where("NOT base_failed"), rules):
         kept = kept.when(F.expr(rules[name]), False)
