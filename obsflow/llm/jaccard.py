@@ -242,7 +242,7 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
     near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     near = stored(described(near), "near")
     first = stored(_linked(near, docs, size, percent, f"{folder}/near-sets"), "first")
-    component = connected_components(first, f"{folder}/first-components")
+    component = connected_components(first, f"{folder}/first-components", rounds=1)
 
     # What is left: pairs of one bucket in different components.
     labelled = members.select("doc_id", "n", "k1", "k2").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
