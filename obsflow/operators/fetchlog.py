@@ -67,9 +67,9 @@ def record_counts(used: DataFrame) -> DataFrame:
     )
 
 
-def needed_offsets(count: Column) -> Column:
-    """Page offsets 1, 1001, ... up to and including ``max(count, 1)``."""
-    return F.sequence(F.lit(1), F.greatest(count, F.lit(1)).cast("int"), F.lit(PAGE_SIZE))
+def needed_offsets(count: Column, page_size: int = PAGE_SIZE) -> Column:
+    """Page offsets 1, 1 + ``page_size``, ... up to and including ``max(count, 1)``."""
+    return F.sequence(F.lit(1), F.greatest(count, F.lit(1)).cast("int"), F.lit(page_size))
 
 
 def paged_fetch_plan(pages: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def paged_fetch_plan(pages: DataFrame) -> DataFrame:
     return counts.select("request_id", "record_count", needed_offsets(F.col("record_count")).alias("offsets"))
 
 
-def request_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def request_status(parsed: DataFrame, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
     """Per-request page statistics and the used pages of all requests.
 
     Returns ``(status, used)``; ``status`` has ``request_id``,
@@ -88,7 +88,7 @@ def request_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     used = used_pages(parsed)
     counts = record_counts(used)
-    needed = counts.select("request_id", F.explode(needed_offsets(F.col("record_count"))).alias("page_offset"))
+    needed = counts.select("request_id", F.explode(needed_offsets(F.col("record_count"), page_size)).alias("page_offset"))
     matched = needed.join(used.select("request_id", "page_offset", "results"), ["request_id", "page_offset"], "left")
     status = matched.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("pages_needed"),
@@ -98,10 +98,10 @@ def request_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return status, used.join(needed, ["request_id", "page_offset"], "left_semi")
 
 
-def request_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def request_outcomes(requests: DataFrame, pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Outcome of every planned request after retries, with its counts."""
     parsed = attempts(pages)
-    status, _ = request_status(parsed)
+    status, _ = request_status(parsed, page_size)
     per_request = parsed.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("ok"), True)).alias("ok_attempts"),
@@ -162,13 +162,14 @@ def error_breakdown(requests: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def fetched_records(requests: DataFrame, pages: DataFrame, endpoints: list[str] | None = None) -> DataFrame:
+def fetched_records(requests: DataFrame, pages: DataFrame, endpoints: list[str] | None = None,
+                    page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per record in the used pages of succeeded requests.
 
     Columns: ``request_id``, ``endpoint``, ``page_offset``, ``position``
     (1-based place in the page) and ``record`` (VARIANT).
     """
-    status, used = request_status(attempts(pages))
+    status, used = request_status(attempts(pages), page_size)
     ok_requests = status.where(F.col("succeeded")).select("request_id")
     req = requests.select("request_id", "endpoint")
     if endpoints is not None:

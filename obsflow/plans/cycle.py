@@ -16,6 +16,7 @@ payload, so the landed messages are what the API would have sent.
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,6 @@ from obsflow.plans.warehouse import FACT_TABLE, copy_facts, fact_source, merge_f
 from obsflow.sources import tables
 from obsflow.sources.messages import encode_variant_messages, land_messages, read_landed
 
-# Upper bound on rounds; every round that continues has closed at least one
-# gap, so the loop ends long before this on real data.
-MAX_ROUNDS = 50
 REPLAY_SUBSCRIPTION = "ingest-replay"
 
 
@@ -79,7 +77,7 @@ def ingest_refresh_loop(spark: SparkSession, root: str, as_of: _dt.date = backfi
         return gaps.missing_days(stations, fact, as_of, lookback_days)
 
     before = missing().count()
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         if before == 0:
             break
         planned = gaps.backfill_requests(gaps.gap_ranges(missing()), backfill.DATASET, backfill.UNITS)

@@ -105,15 +105,14 @@ def fetch_pages(
     req = requests.select("request_id", "endpoint", "params")
 
     def run(pages_to_fetch: DataFrame, path: str) -> DataFrame:
-        if concurrency:
-            pages_to_fetch = pages_to_fetch.repartition(concurrency)
+        pages_to_fetch = pages_to_fetch.repartition(concurrency or spark.sparkContext.defaultParallelism)
         tables.replace_table(pages_to_fetch.mapInPandas(call, ATTEMPT_SCHEMA), path)
         return spark.read.schema(ATTEMPT_SCHEMA).parquet(path)
 
     first = run(req.withColumn("page_offset", F.lit(1)), f"{work}/pages_first")
     counts = fetchlog.record_counts(fetchlog.used_pages(fetchlog.attempts(first)))
     later = (
-        counts.select("request_id", F.explode(fetchlog.needed_offsets(F.col("record_count"))).alias("page_offset"))
+        counts.select("request_id", F.explode(fetchlog.needed_offsets(F.col("record_count"), page_size)).alias("page_offset"))
         .where(F.col("page_offset") > 1)
         .join(req, "request_id")
     )

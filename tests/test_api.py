@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from obsflow.operators import fetchlog
 from obsflow.sources.api import fetch_pages
 
 REQUESTS = "request_id bigint, run_id bigint, location_id string, endpoint string, params string, planned_at timestamp"
 
 
-def test_fetch_pages_with_stub(spark, work):
+@pytest.mark.parametrize("page_size", [1000, 500])
+def test_fetch_pages_with_stub(spark, work, page_size):
     # Defined here so that it is shipped to the Python workers by value.
     def stub_transport(endpoint, params, attempt):
         """Made-up API: stations S<n> have n records; S7 fails twice, S8 always, S9 answers {}."""
@@ -31,13 +34,13 @@ def test_fetch_pages_with_stub(spark, work):
     counts = {"S0": 0, "S5": 5, "S7": 7, "S8": 8, "S9": 0, "S2500": 2500}
     rows = [(i, 1, "FIPS:08", "data", json.dumps({"stationid": s}), None) for i, s in enumerate(counts)]
     reqs = spark.createDataFrame(rows, REQUESTS)
-    log = fetch_pages(spark, reqs, stub_transport, work, page_size=1000, delay=0.0)
-    out = {r["request_id"]: r for r in fetchlog.request_outcomes(reqs, log).collect()}
+    log = fetch_pages(spark, reqs, stub_transport, work, page_size=page_size, delay=0.0)
+    out = {r["request_id"]: r for r in fetchlog.request_outcomes(reqs, log, page_size).collect()}
     by_station = {s: out[i] for i, s in enumerate(counts)}
-    assert by_station["S2500"]["pages_needed"] == 3 and by_station["S2500"]["records"] == 2500
+    assert by_station["S2500"]["pages_needed"] == 2500 // page_size + (2500 % page_size > 0) and by_station["S2500"]["records"] == 2500
     assert by_station["S7"]["attempts"] == 3 and by_station["S7"]["outcome"] == "succeeded"
     assert by_station["S8"]["attempts"] == 3 and by_station["S8"]["outcome"] == "failed"
     assert by_station["S9"]["outcome"] == "succeeded" and by_station["S9"]["records"] == 0
     assert by_station["S0"]["records"] == 0 and by_station["S5"]["records"] == 5
-    records = fetchlog.fetched_records(reqs, log)
+    records = fetchlog.fetched_records(reqs, log, page_size=page_size)
     assert records.count() == 2500 + 5 + 7
