@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -126,9 +128,12 @@ class FormatModel:
 def find_secrets(text: str, model: FormatModel) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all secrets: every rule's matches, then further likely runs."""
     found = [(m.start(), k, m.end()) for k, (_, rule, group, least) in enumerate(RULES) for m in rule.finditer(text) if len(m[group]) >= least]
-    taken = sorted((a, b) for a, _, b in found)
+    found.sort()
+    starts = [a for a, _, _ in found]
+    reached = [0, *accumulate((b for _, _, b in found), max)]
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in taken) and model.accepts(m[0]):
+        # Free of the rules' matches: none that begins before its end reaches past its start.
+        if reached[bisect_left(starts, m.end())] <= m.start() and model.accepts(m[0]):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
