@@ -15,6 +15,7 @@ replacement leaves the staged copy, from which the write can be repeated.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/obsflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path`` in any file system Spark can reach."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def _clustered(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None) -> DataFrame:
     """Range-partition rows on the partition and clustering columns.
 
@@ -95,9 +102,23 @@ def staged_replace(
     unpartitioned; the final write lays the rows out.  With ``dynamic`` only
     the partitions present in ``df`` are replaced; others stay as they are.
     """
-    spark = df.sparkSession
     replace_table(df, staging)
-    staged = spark.read.parquet(staging).select(*df.columns)
+    replace_from(df.sparkSession.read.parquet(staging).select(*df.columns), path, partition_by, dynamic, cluster_by)
+
+
+def stored_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built from ``rows`` unless a complete copy is there already."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        replace_table(rows(), path)
+    return spark.read.parquet(path)
+
+
+def replace_from(staged: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False,
+                 cluster_by: list[str] | None = None) -> None:
+    """Replace ``path``, or with ``dynamic`` only the partitions present, by stored rows.
+
+    ``staged`` must not read ``path``; the call can then be repeated after a stop.
+    """
     if partition_by:
         staged = _clustered(staged, partition_by, cluster_by)
     writer = staged.write.mode("overwrite")

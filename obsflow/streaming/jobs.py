@@ -114,15 +114,17 @@ def stream_decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return decode_with_quarantine(spark, tables.table_path(root, tables.WEATHER_MESSAGES), work)
 
 
-def station_upsert_handler(spark: SparkSession, table: str, quarantine: str, work: str):
+def station_upsert_handler(spark: SparkSession, table: str, quarantine: str, staging: str):
     """foreachBatch handler merging newest station versions into ``table``."""
+    stage = sinks.batch_staging(spark, staging)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = models.station_versions(route(batch, STATION)).persist()
         try:
             rows.where(F.col("id").isNull()).write.mode("overwrite").parquet(
                 sinks.per_batch_folder(quarantine, batch_id))
             sinks.merge_newest(spark, table, rows.where(F.col("id").isNotNull()), ["id"],
-                               f"{work}/_staging/{batch_id:012d}", load_time())
+                               stage(batch_id), load_time())
         finally:
             rows.unpersist()
     return handle
@@ -131,12 +133,12 @@ def station_upsert_handler(spark: SparkSession, table: str, quarantine: str, wor
 def upsert_stations(spark: SparkSession, source: str, stored_root: str, work: str, once: bool = True,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a station table (started from the stored one) current from a stream."""
-    table = f"{work}/station_dim"
-    if not _exists(spark, table):
+    table, checkpoint = f"{work}/station_dim", f"{work}/_checkpoints/stations"
+    if not tables.path_exists(spark, checkpoint):
         copy_stations(spark, stored_root, table)
     q = sinks.start_foreach(sinks.message_stream(spark, source, max_files_per_trigger),
-                            station_upsert_handler(spark, table, f"{work}/quarantine", work),
-                            f"{work}/_checkpoints/stations", once)
+                            station_upsert_handler(spark, table, f"{work}/quarantine", f"{checkpoint}/staged"),
+                            checkpoint, once)
     q.awaitTermination()
     return spark.read.parquet(table).select(*STATION_TABLE)
 
@@ -147,8 +149,10 @@ def stream_upsert_stations(spark: SparkSession, root: str) -> DataFrame:
     return upsert_stations(spark, tables.table_path(root, tables.WEATHER_MESSAGES), root, work)
 
 
-def fact_upsert_handler(spark: SparkSession, table: str, quarantine: str, work: str):
+def fact_upsert_handler(spark: SparkSession, table: str, quarantine: str, staging: str):
     """foreachBatch handler merging newest daily readings into ``table``."""
+    stage = sinks.batch_staging(spark, staging)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = models.typed_readings(route(batch, MEASUREMENT)).persist()
         complete = F.col("station_id").isNotNull() & F.col("measurement_type_id").isNotNull() \
@@ -156,7 +160,7 @@ def fact_upsert_handler(spark: SparkSession, table: str, quarantine: str, work:
         try:
             rows.where(~complete).write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine, batch_id))
             sinks.merge_newest(spark, table, with_fact_partition(rows.where(complete)), models.FACT_KEYS,
-                               f"{work}/_staging/{batch_id:012d}", load_time(), [FACT_PARTITION], FACT_STATE)
+                               stage(batch_id), load_time(), [FACT_PARTITION], FACT_STATE)
         finally:
             rows.unpersist()
     return handle
@@ -165,12 +169,12 @@ def fact_upsert_handler(spark: SparkSession, table: str, quarantine: str, work:
 def upsert_measurements(spark: SparkSession, source: str, stored_root: str, work: str, once: bool = True,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a daily fact (started from the stored one) current from a stream."""
-    table = f"{work}/measurement"
-    if not _exists(spark, table):
+    table, checkpoint = f"{work}/measurement", f"{work}/_checkpoints/facts"
+    if not tables.path_exists(spark, checkpoint):
         copy_facts(spark, stored_root, table)
     q = sinks.start_foreach(sinks.message_stream(spark, source, max_files_per_trigger),
-                            fact_upsert_handler(spark, table, f"{work}/quarantine", work),
-                            f"{work}/_checkpoints/facts", once)
+                            fact_upsert_handler(spark, table, f"{work}/quarantine", f"{checkpoint}/staged"),
+                            checkpoint, once)
     q.awaitTermination()
     return spark.read.schema(FACT_STATE).parquet(table).select(*FACT_TABLE)
 
@@ -181,7 +185,7 @@ def stream_upsert_measurements(spark: SparkSession, root: str) -> DataFrame:
     return upsert_measurements(spark, tables.table_path(root, tables.WEATHER_MESSAGES), root, work)
 
 
-def mart_handler(spark: SparkSession, work: str):
+def mart_handler(spark: SparkSession, work: str, staging: str):
     """foreachBatch handler: update the three models, then the touched mart months.
 
     The mart is partitioned by month like the fact.  A batch changes the mart
@@ -190,10 +194,11 @@ def mart_handler(spark: SparkSession, work: str):
     months are recomputed from the stored models and replaced.
     """
     st, ty, fa, mart = (f"{work}/{n}" for n in ("station_dim", "types", "measurement", "temperature"))
+    staged = sinks.batch_staging(spark, staging)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         at = load_time()
-        stage = f"{work}/_staging/{batch_id:012d}"
+        stage = staged(batch_id)
         batch = batch.persist()
         try:
             n_st = sinks.merge_newest(spark, st, models.station_versions(route(batch, STATION)), ["id"],
@@ -244,13 +249,14 @@ MART_STATE = ("station_id string, station_name string, station_elevation_meters
 def temperature_mart(spark: SparkSession, source: str, work: str, once: bool = True,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Temperature mart kept current from a message stream."""
-    for path, schema, parts in ((f"{work}/station_dim", STATION_STATE, None), (f"{work}/types", TYPE_STATE, None),
-                                (f"{work}/measurement", FACT_STATE, [FACT_PARTITION]),
-                                (f"{work}/temperature", MART_STATE, [FACT_PARTITION])):
-        if not _exists(spark, path):
-            tables.replace_table(spark.createDataFrame([], schema), path, parts)
+    checkpoint = f"{work}/_checkpoints/mart"
+    if not tables.path_exists(spark, checkpoint):
+        for name, schema, parts in (("station_dim", STATION_STATE, None), ("types", TYPE_STATE, None),
+                                    ("measurement", FACT_STATE, [FACT_PARTITION]),
+                                    ("temperature", MART_STATE, [FACT_PARTITION])):
+            tables.replace_table(spark.createDataFrame([], schema), f"{work}/{name}", parts)
     q = sinks.start_foreach(sinks.message_stream(spark, source, max_files_per_trigger),
-                            mart_handler(spark, work), f"{work}/_checkpoints/mart", once)
+                            mart_handler(spark, work, f"{checkpoint}/staged"), checkpoint, once)
     q.awaitTermination()
     return spark.read.schema(MART_STATE).parquet(f"{work}/temperature").drop(FACT_PARTITION)
 
@@ -261,11 +267,6 @@ def stream_temperature_mart(spark: SparkSession, root: str) -> DataFrame:
     return temperature_mart(spark, tables.table_path(root, tables.WEATHER_MESSAGES), work)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 # Reference SQL of the streams' final state (DuckDB, over the input table).
 STREAM_DEDUP_MESSAGES_SQL = """SELECT DISTINCT subscription_name, message_id, publish_time, data, attributes
 FROM weather_messages"""

@@ -7,8 +7,8 @@ are made safe against a replayed micro-batch in one of three ways:
 * a file sink (exactly-once through its own commit log) for appends;
 * ``foreachBatch`` writing into a folder named by the batch id, replaced
   whole on replay, for multi-output batches;
-* ``foreachBatch`` merges that only write a row when the incoming version
-  is strictly newer than the stored one, so a replay changes nothing.
+* ``foreachBatch`` merges that store what a batch changes, and the merged
+  rows, before they touch the target; a replay puts the same rows in place.
 
 No watermark is used: late and repeated messages are handled by keys and
 versions, never dropped for their age.
@@ -145,42 +145,68 @@ def merge_newest(
 
     ``incoming`` carries the table's columns except ``loaded_at``.  Only keys
     whose incoming version is strictly newer than the stored one are
-    written (stamped with ``at``), so replaying a batch changes nothing.  Keys
-    compare NULL-safe.  With ``partition_by`` only touched partitions are
-    rewritten.  Returns the number of rows written; the written rows stay
-    readable at ``<staging>/changed``.
+    written (stamped with ``at``).  Keys compare NULL-safe.  With
+    ``partition_by`` only touched partitions are rewritten.  Returns the number
+    of rows written; the written rows stay readable at ``<staging>/changed``.
+
+    ``staging`` belongs to one batch.  A call repeated after a stop at any
+    point uses the complete copies it finds there and puts them in place
+    again, so it neither needs the half-written target nor finds other changes.
     """
     at = at or load_time()
-    current = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if schema is None and partition_by:
-        current = current.select(*[c for c in current.columns if c not in partition_by], *partition_by)
-    columns = current.columns
-    best = latest_per_key(incoming, keys, VERSION_ORDER)
-    # Only the partitions the batch touches can hold its keys.
-    candidates = tables.rows_in_partitions(current, best, partition_by) if partition_by else current
-    stored = candidates.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in VERSION_ORDER])
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & best[k].eqNullSafe(stored[k])
-    joined = best.join(stored, cond, "left")
-    newer = joined.where(
-        F.col("_old_publish_time").isNull()
-        | newer_than(best["publish_time"], best["message_id"], F.col("_old_publish_time"), F.col("_old_message_id"))
-    ).select(*[best[c] for c in best.columns])
-    changed_path = f"{staging}/changed"
-    tables.replace_table(stamp(newer, at).select(*columns), changed_path)
-    changed = spark.read.parquet(changed_path).select(*columns)
+
+    def current() -> DataFrame:
+        stored = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return stored.select(*[c for c in stored.columns if c not in (partition_by or [])], *(partition_by or []))
+
+    def newer() -> DataFrame:
+        table = current()
+        best = latest_per_key(incoming, keys, VERSION_ORDER)
+        # Only the partitions the batch touches can hold its keys.
+        candidates = tables.rows_in_partitions(table, best, partition_by) if partition_by else table
+        stored = candidates.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in VERSION_ORDER])
+        joined = best.join(stored, _null_safe_join(best, stored, keys), "left")
+        rows = joined.where(
+            F.col("_old_publish_time").isNull()
+            | newer_than(best["publish_time"], best["message_id"], F.col("_old_publish_time"), F.col("_old_message_id"))
+        ).select(*[best[c] for c in best.columns])
+        return stamp(rows, at).select(*table.columns)
+
+    changed = tables.stored_once(spark, f"{staging}/changed", newer)
     written = changed.count()
     if written == 0:
         return 0
-    base = tables.rows_in_partitions(current, changed, partition_by) if partition_by else current
-    kept = base.join(changed.select(*keys), _null_safe_join(base, changed, keys), "left_anti")
-    merged = kept.unionByName(changed)
-    tables.staged_replace(merged, path, f"{staging}/merged", partition_by, dynamic=bool(partition_by),
-                          cluster_by=keys)
+
+    def merged() -> DataFrame:
+        table = current()
+        base = tables.rows_in_partitions(table, changed, partition_by) if partition_by else table
+        return base.join(changed.select(*keys), _null_safe_join(base, changed, keys), "left_anti").unionByName(changed)
+
+    tables.replace_from(tables.stored_once(spark, f"{staging}/merged", merged), path, partition_by,
+                        dynamic=bool(partition_by), cluster_by=keys)
     return written
 
 
+def batch_staging(spark: SparkSession, root: str) -> Callable[[int], str]:
+    """Names the staging folder of each batch below ``root``.
+
+    Once a batch begins, the one before it is committed and never replayed, so
+    the folder that this stream filled for it is removed.  ``root`` belongs with the
+    stream's checkpoint: batch numbers start anew without it.
+    """
+    last: list[str] = []
+
+    def folder(batch_id: int) -> str:
+        path = f"{root}/{batch_id:012d}"
+        if last and last[0] != path:
+            old = spark._jvm.org.apache.hadoop.fs.Path(last[0])
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        last[:] = [path]
+        return path
+
+    return folder
+
+
 def start_foreach(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   once: bool = True) -> StreamingQuery:
     """Start a ``foreachBatch`` query on ``stream`` with its checkpoint."""

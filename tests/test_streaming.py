@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from obsflow.operators import decode, quality
@@ -89,9 +90,7 @@ def test_decode_quarantine_stream(spark, work, root):
     assert _rows(bad, ["message_id", "reason"]) == _rows(want_bad, ["message_id", "reason"])
 
 
-def test_station_upsert_stream_equals_batch_merge(spark, work, root):
-    out = _run_in_two_goes(
-        lambda src: streams.upsert_stations(spark, src, root, work, max_files_per_trigger=1), work, root)
+def _assert_merged_stations(spark, root, out):
     stored = tables.read_table(spark, root, tables.STORED_STATIONS).select(*STATION_TABLE).drop("loaded_at")
     incoming = models.station_versions(_batch_messages(spark, root)).where("id IS NOT NULL")
     newest = latest_per_key(stored.where("id IS NOT NULL").unionByName(incoming), ["id"])
@@ -100,6 +99,41 @@ def test_station_upsert_stream_equals_batch_merge(spark, work, root):
     assert _rows(out, cols) == _rows(want, cols)
 
 
+def test_station_upsert_stream_equals_batch_merge(spark, work, root):
+    out = _run_in_two_goes(
+        lambda src: streams.upsert_stations(spark, src, root, work, max_files_per_trigger=1), work, root)
+    _assert_merged_stations(spark, root, out)
+
+
+def _stop_at(monkeypatch, function: str, ending: str, empty_target: bool = False):
+    """Let one function of ``tables`` fail, once, when it writes a path with this ending."""
+    real, stopped = getattr(tables, function), []
+
+    def stopping(df, path, *args, **options):
+        if not stopped and path.endswith(ending):
+            stopped.append(path)
+            if empty_target:
+                df.limit(0).write.mode("overwrite").parquet(path)
+            raise RuntimeError("stopped by the test")
+        return real(df, path, *args, **options)
+
+    monkeypatch.setattr(tables, function, stopping)
+
+
+@pytest.mark.parametrize("function,ending,empty_target", [
+    ("replace_table", "/merged", False),
+    ("replace_from", "/station_dim", False),
+    ("replace_from", "/station_dim", True),
+], ids=["changes stored", "merged rows stored", "old rows removed"])
+def test_station_stream_resumes_after_a_stop_inside_a_batch(spark, work, root, monkeypatch, function, ending, empty_target):
+    src = os.path.join(work, "source")
+    _publish(_split(root, src, 2))
+    _stop_at(monkeypatch, function, ending, empty_target)
+    with pytest.raises(StreamingQueryException):
+        streams.upsert_stations(spark, src, root, work, max_files_per_trigger=1)
+    _assert_merged_stations(spark, root, streams.upsert_stations(spark, src, root, work, max_files_per_trigger=1))
+
+
 def test_fact_upsert_stream_equals_batch_merge(spark, work, root):
     out = _run_in_two_goes(
         lambda src: streams.upsert_measurements(spark, src, root, work, max_files_per_trigger=2), work, root)
@@ -125,9 +159,13 @@ def test_replayed_batch_changes_nothing(spark, work, root):
     assert _rows(spark.read.parquet(table), STATION_TABLE) == first
 
 
-def test_temperature_mart_stream_equals_batch(spark, work, root):
-    out = _run_in_two_goes(
-        lambda src: streams.temperature_mart(spark, src, work, max_files_per_trigger=1), work, root)
+def test_temperature_mart_stream_equals_batch_after_a_stop_before_the_mart_write(spark, work, root, monkeypatch):
+    src = os.path.join(work, "source")
+    _publish(_split(root, src, 2))
+    _stop_at(monkeypatch, "staged_replace", "/temperature")
+    with pytest.raises(StreamingQueryException):
+        streams.temperature_mart(spark, src, work, max_files_per_trigger=1)
+    out = streams.temperature_mart(spark, src, work, max_files_per_trigger=1)
     m = _batch_messages(spark, root)
     want = models.temperature(models.measurement(m), models.station_dim(m), models.measurement_type_dim(m))
     cols = [c for c in want.columns if c != "loaded_at"]
