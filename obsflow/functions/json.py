@@ -34,14 +34,23 @@ def utf8_text(data: Column | str) -> Column:
 def parse_object(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is one complete JSON object, else NULL.
 
-    ``try_parse_json`` stops after the first value, so a document is also
-    required to start with ``{`` and end with ``}`` (outside whitespace);
-    that rejects arrays, scalars and most trailing text.
+    ``try_parse_json`` stops after the first value and ignores what follows, so
+    the text is parsed as the only element of an array.  A text that closes
+    that array itself (``{..}] [{..}``) must also parse as an object's field.
     """
     t = _col(text)
     trimmed = F.btrim(t, F.lit(_JSON_SPACE))
     is_object_text = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(is_object_text, F.try_parse_json(t))
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"_":'), t, F.lit("}")))
+
+    def only_element(elements: Column) -> Column:
+        second = F.try_variant_get(elements, "$[1]", "variant")
+        return F.when(second.isNull(), F.try_variant_get(elements, "$[0]", "variant"))
+
+    # The lambda binds the parsed array, so that it is parsed once for both elements.
+    parsed = F.get(F.transform(F.array(in_array), only_element), F.lit(0))
+    return F.when(is_object_text & (~t.contains("]") | as_field.isNotNull()), parsed)
 
 
 def variant_kind(value: Column) -> Column:
