@@ -11,7 +11,8 @@ group are first compared with two of them only, and all remaining pairs are
 looked at only across the components that this leaves.  Before any exact count,
 a pair must pass a bound that can't lose a link: every set carries one parity
 bit for each of 2048 classes of n-grams, and two sets differ in at least as
-many n-grams as in parity bits.
+many n-grams as in parity bits.  Larger sets fill so few classes evenly, so they
+carry a second row of bits that grows with the set.
 """
 
 from __future__ import annotations
@@ -128,7 +129,10 @@ def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a digest of the set, parity bits and the prefix in global order."""
+    """Per document: set size, a digest of the set, parity bits and the prefix in global order.
+
+    ``fine`` has at least one parity bit per n-gram; it is null where ``parity`` has that already.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +143,11 @@ def _describe(docs: DataFrame, classes: np.ndarray, size: int, percent: int) ->
             bits = PARITY_WORDS * 64
             flips = np.bincount(owner * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=len(sizes) * bits) & 1
             parity = np.packbits(flips.astype(np.uint8).reshape(-1, bits), axis=1).view("<i8")
+            fine: list[np.ndarray | None] = [None] * len(sizes)
+            for i in np.flatnonzero(sizes > bits).tolist():
+                many = 1 << int(sizes[i] - 1).bit_length()
+                odd = np.bincount((grams[offsets[i] : offsets[i + 1]] % np.uint64(many)).astype(np.int64), minlength=many) & 1
+                fine[i] = np.packbits(odd.astype(np.uint8)).view("<i8")
             rank = shared.value[(grams >> np.uint64(44)).astype(np.int64)]
             order = np.arange(len(grams))
             for i in np.unique(owner[rank > 0]).tolist():
@@ -152,12 +161,13 @@ def _describe(docs: DataFrame, classes: np.ndarray, size: int, percent: int) ->
                 [
                     part.column("doc_id"), pa.array(sizes), pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARITY_WORDS), pa.array(parity.reshape(-1))),
+                    pa.array(fine, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(offsets_of(prefix).astype(np.int32)), pa.array(grams[order][in_prefix].view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "digest", "parity", "prefix"],
+                ["doc_id", "n_shingles", "digest", "parity", "fine", "prefix"],
             )
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, parity array<long>, prefix array<long>")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, parity array<long>, fine array<long>, prefix array<long>")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -167,6 +177,24 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return F.expr(f"least({na}, {nb}) * 100 >= greatest({na}, {nb}) * {percent} AND ({apart}) * {100 + percent} <= ({na} + {nb}) * {100 - percent}")
 
 
+def _close_in_detail(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those of large sets that the finer parity bits rule out.
+
+    Rows of different length are compared at the shorter length: bits of
+    classes that fall together there are added modulo two.
+    """
+    fine = marks.where("fine IS NOT NULL").select("doc_id", "n_shingles", "fine")
+    words = "least(size(x.fine), size(y.fine))"
+
+    def folded(side: str) -> str:
+        return f"aggregate(sequence(i, size({side}.fine) - 1, {words}), 0L, (s, k) -> s ^ {side}.fine[k])"
+
+    apart = f"aggregate(sequence(0, {words} - 1), 0L, (n, i) -> n + bit_count({folded('x')} ^ {folded('y')}))"
+    close = F.expr(f"{apart} * {100 + percent} <= (x.n_shingles + y.n_shingles) * {100 - percent}")
+    both = pairs.join(fine.alias("x"), F.col("a") == F.col("x.doc_id"), "left").join(fine.alias("y"), F.col("b") == F.col("y.doc_id"), "left")
+    return both.where(F.when(F.col("x.fine").isNull() | F.col("y.fine").isNull(), True).otherwise(close)).select("a", "b")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """The pairs (a, b) that reach the similarity, by overlaps counted per fragment and summed.
 
@@ -231,22 +259,23 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.min("doc_id").over(gram).alias("low"), F.max("doc_id").over(gram).alias("high"),
     )
     members = stored(postings.where("n > 1").distinct(), "members")
-    marks = distinct.select("doc_id", "n_shingles", "parity")
+    marks = stored(distinct.select("doc_id", "n_shingles", "parity", "fine"), "marks")
 
     def described(pairs: DataFrame) -> DataFrame:
-        a, b = marks.alias("x"), marks.alias("y")
+        slim = marks.drop("fine")
+        a, b = slim.alias("x"), slim.alias("y")
         pairs = pairs.join(a, F.col("a") == F.col("x.doc_id")).join(b, F.col("b") == F.col("y.doc_id"))
         return pairs.where(_may_link("x", "y", percent)).select("a", "b")
 
     near = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b")).where("a != b")
     near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    near = stored(described(near), "near")
+    near = stored(_close_in_detail(described(near), marks, percent), "near")
     first = stored(_linked(near, docs, size, percent, f"{folder}/near-sets"), "first")
     component = connected_components(first, f"{folder}/first-components", rounds=1)
 
     # What is left: pairs of one bucket in different components.
     labelled = members.select("doc_id", "n", "k1", "k2").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).join(marks, "doc_id")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).join(marks.drop("fine"), "doc_id")
     bucket = Window.partitionBy("n", "k1", "k2")
     labelled = labelled.withColumn("mixed", F.min("component").over(bucket) != F.max("component").over(bucket)).where("mixed")
     labelled = stored(labelled, "labelled")
@@ -254,7 +283,7 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("n", "k1", "k2")]
     across = (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
     rest = x.join(y, [*same, across & _may_link("x", "y", percent)]).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    rest = stored(rest.join(near, ["a", "b"], "left_anti"), "rest")
+    rest = stored(_close_in_detail(rest.join(near, ["a", "b"], "left_anti"), marks, percent), "rest")
     links = first.unionByName(_linked(rest, docs, size, percent, f"{folder}/rest-sets"))
     component = connected_components(stored(links, "links"), f"{folder}/components")
 
