@@ -1,7 +1,7 @@
 """Jobs that build the models and answer the dashboard's questions.
 
-Models are built from the landing table alone; each job returns the model
-as a DataFrame (storing it is the warehouse jobs' work).  ``*_SQL``
+Models are built from the landing table alone.  The daily models are stored
+in a fresh folder, by a merge or in full, and returned as stored.  ``*_SQL``
 constants restate the results in DuckDB SQL for the tests; models carrying
 a load time have none, since the time differs by run.
 """
@@ -13,19 +13,29 @@ from pyspark.sql import functions as F
 
 from obsflow.operators import analysis
 from obsflow.operators.keyed import load_time
-from obsflow.plans import models
+from obsflow.plans import models, warehouse
 from obsflow.plans.landing import messages
 from obsflow.plans.sqlparts import MODELS_CTE
+from obsflow.sources import tables
 
 
 def station_dim(spark: SparkSession, root: str) -> DataFrame:
-    """Station dimension: newest typed version of each station id."""
-    return models.station_dim(messages(spark, root))
+    """Station dimension: newest typed version of each station id, merged into the stored table."""
+    work = tables.new_work_dir(spark, "station_dim")
+    source = warehouse.station_source(messages(spark, root), load_time())
+    return warehouse.merge_stations(spark, f"{work}/station_dim", source, work).select(*models.STATION_COLUMNS, "loaded_at")
+
+
+def _rewritten(df: DataFrame, name: str) -> DataFrame:
+    """The rows of table ``name`` after it was written in full from ``df``."""
+    path = f"{tables.new_work_dir(df.sparkSession, name)}/{name}"
+    tables.replace_table(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 def measurement_type_dim(spark: SparkSession, root: str) -> DataFrame:
-    """Type dimension: newest name per id plus the seeds, whole-row distinct."""
-    return models.measurement_type_dim(messages(spark, root))
+    """Type dimension, stored in full: newest name per id plus the seeds, whole-row distinct."""
+    return _rewritten(models.measurement_type_dim(messages(spark, root)), "measurement_type_dim")
 
 
 def measurement_type_dim_keyed(spark: SparkSession, root: str) -> DataFrame:
@@ -34,8 +44,10 @@ def measurement_type_dim_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measurement_day(spark: SparkSession, root: str) -> DataFrame:
-    """Daily fact: newest reading per station, type and date."""
-    return models.measurement(messages(spark, root), "day")
+    """Daily fact: newest reading per station, type and date, merged into the stored table."""
+    work = tables.new_work_dir(spark, "measurement_day")
+    source = warehouse.fact_source(messages(spark, root), load_time())
+    return warehouse.merge_facts(spark, f"{work}/measurement", source, work).select(*models.FACT_KEYS, "measurement", "loaded_at")
 
 
 def measurement_series(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +55,8 @@ def measurement_series(spark: SparkSession, root: str) -> DataFrame:
     return models.measurement(messages(spark, root), "series")
 
 
-def temperature(spark: SparkSession, root: str) -> DataFrame:
-    """Temperature mart over the models built from the landing table."""
+def temperature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the temperature mart over the models built from the landing table."""
     m = messages(spark, root)
     at = load_time()
     return models.temperature(
@@ -52,6 +64,11 @@ def temperature(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature mart, stored in full."""
+    return _rewritten(temperature_rows(spark, root), "temperature")
+
+
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     m = messages(spark, root)
     fact = models.latest_readings(m, "day").select(*models.FACT_KEYS, "measurement")

@@ -44,8 +44,12 @@ def merge_stations(spark: SparkSession, target: str, source: DataFrame, work: st
     """Merge newest station versions into the station table at ``target``.
 
     Matches on ``id`` are replaced, new ids inserted, other rows kept; NULL
-    ids never match.  The merged table replaces the target via staging.
+    ids never match.  The merged table replaces the target via staging.  An
+    absent target is created from the source.
     """
+    if not tables.path_exists(spark, target):
+        tables.replace_table(source.select(*STATION_TABLE), target)
+        return spark.read.parquet(target).select(*STATION_TABLE)
     current = spark.read.parquet(target).select(*STATION_TABLE)
     tables.replace_table(source.select(*STATION_TABLE), f"{work}/_source_stations")
     source = spark.read.parquet(f"{work}/_source_stations")
@@ -64,8 +68,14 @@ def merge_facts(spark: SparkSession, target: str, source: DataFrame, work: str)
 
     Only the months present in ``source`` are rewritten: their stored rows
     whose key the source does not replace, plus the source rows.  Rows with a
-    NULL key part never match, so they are kept or added.
+    NULL key part never match, so they are kept or added.  An absent target is
+    created from the source.
     """
+    if not tables.path_exists(spark, target):
+        first = with_fact_partition(source.select(*FACT_TABLE))
+        tables.staged_replace(first, target, f"{work}/_staging_facts", [FACT_PARTITION], cluster_by=models.FACT_KEYS)
+        # A table without rows has no file that could name its columns.
+        return spark.read.schema(first.schema).parquet(target).select(*FACT_TABLE)
     current = read_facts(spark, target)
     # The source is stored once: both the touched months and the merge read it.
     tables.replace_table(with_fact_partition(source.select(*FACT_TABLE)), f"{work}/_source_facts")

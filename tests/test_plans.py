@@ -8,7 +8,7 @@ from obsflow.plans import backfill, fetching, landing, marts, warehouse
 from support import data_dir
 
 JOBS = [
-    landing.route_counts, landing.decode_measurements, landing.busiest_stations, marts.temperature,
+    landing.route_counts, landing.decode_measurements, landing.busiest_stations, marts.temperature_rows,
     marts.temperature_by_station, marts.daily_min_max, marts.orphan_measurements, backfill.missing_days,
     backfill.gap_history, backfill.catalog_requests, backfill.station_coverage, fetching.request_outcomes,
     fetching.fetched_measurements, warehouse.replay_series_merge, marts.reading_latency,
@@ -32,6 +32,6 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_type_filter_reaches_the_fact_side(spark):
-    df = marts.temperature(spark, data_dir("sf0.001"))
+    df = marts.temperature_rows(spark, data_dir("sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("TMIN") >= 2

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from obsflow.plans import backfill, fetching, landing, marts, warehouse
+from obsflow.plans.landing import messages
 from support import assert_same, data_dir
 
 CASES = [
@@ -90,3 +94,22 @@ MERGE_CASES = [
 def test_merge_matches_reference_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same(job(spark, root), sql, root)
+
+
+def test_first_merge_creates_the_tables_and_the_next_builds_on_them(spark, work):
+    msgs = messages(spark, data_dir("odd"))
+    at = [datetime.datetime(2024, 1, day) for day in (1, 2)]
+    for source, merge, key in (
+        (warehouse.station_source, warehouse.merge_stations, F.col("id").isNotNull()),
+        (warehouse.fact_source, warehouse.merge_facts, F.expr("station_id || measurement_type_id || measurement_date IS NOT NULL")),
+    ):
+        target = f"{work}/{merge.__name__}"
+        rows = source(msgs, at[0]).where(key)
+        first = merge(spark, target, rows, f"{work}/first")
+        whole = first.count()
+        assert whole == rows.count() > 1
+        half = source(msgs, at[1]).where(key).where("crc32(message_id) % 2 = 0")
+        changed = half.count()
+        merged = merge(spark, target, half, f"{work}/second")
+        assert {r.loaded_at: r["count"] for r in merged.groupBy("loaded_at").count().collect()} == {at[0]: whole - changed, at[1]: changed}
+        assert merge(spark, f"{target}-empty", rows.limit(0), f"{work}/third").count() == 0
