@@ -19,9 +19,10 @@ SPACE = r"[\x20\x09-\x0D]+"
 SAMPLE_ROWS = 2000
 
 # Rules beyond the base measures; true rejects.  The measures are columns, the text is ``text``.
+# Repeated lines count by their length, as one short line said twice does no harm.
 RULES = {
     "symbols": "10 * n_symbols > n_words",
-    "repeated lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated lines": "10 * dup_line_chars > 3 * line_chars",
     "word length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
     "capitals": r"2 * length(regexp_replace(text, '\\P{Lu}+', '')) > word_chars",
     "few letters": r"2 * length(regexp_replace(text, '\\P{L}+', '')) < word_chars",
@@ -58,7 +59,8 @@ def measured(docs: DataFrame) -> DataFrame:
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.size("_lines").cast("long").alias("n_lines"),
+        F.length(F.array_join("_lines", "")).cast("long").alias("line_chars"),
+        (F.length(F.array_join("_lines", "")) - F.length(F.array_join(F.array_distinct("_lines"), ""))).cast("long").alias("dup_line_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"),
     )
