@@ -110,7 +110,7 @@ SELECT station_id AS stationid, 'GHCND' AS datasetid, 'metric' AS units,
 FROM miss GROUP BY station_id"""
 
 
-def _regions(spark: SparkSession, root: str) -> DataFrame:
+def request_regions(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, tables.FETCH_REQUESTS).select("location_id").distinct()
 
 
@@ -132,7 +132,7 @@ def catalog_requests(spark: SparkSession, root: str) -> DataFrame:
     multiplies the two tables.
     """
     runs = tables.read_table(spark, root, tables.INGEST_RUNS)
-    regions = _regions(spark, root).agg(F.sort_array(F.collect_set("location_id"))).scalar()
+    regions = request_regions(spark, root).agg(F.sort_array(F.collect_set("location_id"))).scalar()
     per_region = runs.select("run_id", "as_of", F.explode(regions).alias("location_id"))
     return per_region.select(
         "run_id", "location_id", F.explode(catalog_rows(F.col("as_of"))).alias("r")
@@ -154,8 +154,12 @@ def plan_ingest_requests(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     ``step`` orders them: type catalogs (1) before station catalogs (2),
     both before data requests (3).
     """
+    return ingest_requests(request_regions(spark, root), backfill_requests(spark, root, as_of), as_of)
+
+
+def ingest_requests(regions: DataFrame, backfills: DataFrame, as_of=AS_OF) -> DataFrame:
+    """The catalog requests of the regions (``location_id``), then the given backfills."""
     start = (as_of - _dt.timedelta(days=7)).isoformat()
-    regions = _regions(spark, root)
     nulls = F.lit(None).cast("string")
     datatypes = regions.select(
         F.lit(1).alias("step"), F.lit("datatypes").alias("endpoint"), F.col("location_id").alias("locationid"),
@@ -168,7 +172,7 @@ def plan_ingest_requests(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
         F.create_map(F.lit("locationid"), F.col("location_id"), F.lit("enddate"), F.lit(CATALOG_END),
                      F.lit("startdate"), F.lit(start)).alias("params"),
     )
-    data = backfill_requests(spark, root, as_of).select(
+    data = backfills.select(
         F.lit(3).alias("step"), F.lit("data").alias("endpoint"), nulls.alias("locationid"),
         F.col("stationid"),
         F.create_map(F.lit("datasetid"), F.col("datasetid"), F.lit("stationid"), F.col("stationid"),

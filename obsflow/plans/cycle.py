@@ -1,16 +1,13 @@
 """The ingest-refresh cycle: fetch what is missing, merge it, look again.
 
-Each round finds the missing station-days of the gap window in the stored
-tables, plans one data request per station (its covering range), answers the
-requests, lands the returned readings as messages, merges them into the
-stored fact and counts the gaps again.  The cycle stops when no gap is left
-or when a round closes none.
-
-Answers come from the recorded API log: a planned request for a station and
-date range is answered with every reading of that station in that range that
-a succeeded recorded data request returned (an equi-join on the station plus
-a range filter on the date).  Readings are landed with their original
-payload, so the landed messages are what the API would have sent.
+Each round plans the type catalogs, the station catalogs and one data request
+per station with missing days, all from the current tables.  The answers are
+landed as messages, the whole landing table is merged into the stored stations
+and readings, and the gaps are counted again.  Stations that a catalog names
+for the first time bring gaps of their own, which the next round asks for.
+
+The answers come from the table of records that the API holds, joined to the
+planned requests; pages that fail are tried again as a client would.
 """
 
 from __future__ import annotations
@@ -24,89 +21,97 @@ from pyspark.sql import functions as F
 from obsflow.operators import fetchlog, gaps
 from obsflow.operators.keyed import load_time
 from obsflow.plans import backfill
-from obsflow.plans.warehouse import FACT_TABLE, copy_facts, fact_source, merge_facts
+from obsflow.plans.fetching import landing_messages
+from obsflow.plans.landing import messages
+from obsflow.plans.warehouse import (
+    FACT_TABLE,
+    copy_facts,
+    copy_stations,
+    fact_source,
+    merge_facts,
+    merge_stations,
+    station_source,
+)
 from obsflow.sources import tables
-from obsflow.sources.messages import encode_variant_messages, land_messages, read_landed
+from obsflow.sources.api_records import answer_pages
+from obsflow.sources.messages import ENVELOPE_COLUMNS, land_messages, read_landed
 
-REPLAY_SUBSCRIPTION = "ingest-replay"
-
-
-def recorded_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Every data record of succeeded recorded requests, with its station and day."""
-    requests = tables.read_table(spark, root, tables.FETCH_REQUESTS)
-    pages = tables.read_table(spark, root, tables.API_PAGES)
-    records = fetchlog.fetched_records(requests, pages, ["data"])
-    typed = fetchlog.typed_fetched_measurements(records)
-    return records.join(typed, ["request_id", "page_offset", "position"]).select(
-        "request_id", "page_offset", "position", "record", "station_id", "measurement_date")
-
-
-def answer_requests(planned: DataFrame, readings: DataFrame, round_no: int) -> DataFrame:
-    """Landing messages answering planned data requests from recorded readings."""
-    hits = readings.join(
-        planned.select(F.col("stationid").alias("station_id"), "startdate", "enddate"), "station_id"
-    ).where(
-        (F.col("measurement_date") >= F.to_date("startdate")) & (F.col("measurement_date") <= F.to_date("enddate"))
-    )
-    message_id = F.format_string("r%04d-%012d-%09d-%06d", F.lit(round_no), F.col("request_id"),
-                                 F.col("page_offset"), F.col("position"))
-    return encode_variant_messages(
-        hits, F.col("record"), F.lit("measurement"), message_id,
-        F.current_timestamp(), F.lit(REPLAY_SUBSCRIPTION),
-    )
+ROUND_COLUMNS = ("round bigint, gaps_before bigint, requests bigint, failed_requests bigint, landed bigint, "
+                 "closed bigint, gaps_after bigint")
 
 
 def ingest_refresh_loop(spark: SparkSession, root: str, as_of: _dt.date = backfill.AS_OF,
                         lookback_days: int = backfill.LOOKBACK_DAYS) -> DataFrame:
     """Alternate ingest and refresh until no gap is left or a round closes none.
 
-    Returns one row per round: gaps before, requests planned, messages
-    landed and gaps after.
+    Returns one row per round: gaps before it, requests, those that failed,
+    messages landed, gaps closed and gaps after it.  New stations bring new
+    gaps, so there can be more after a round than before.  A failed data
+    request lands nothing and the others go on; a failed catalog request ends
+    the loop without a row for its round.
     """
     work = tables.new_work_dir(spark, "ingest_refresh_loop")
-    fact_path, landing = f"{work}/measurement", f"{work}/landing"
+    station_path, fact_path, landing = f"{work}/station_dim", f"{work}/measurement", f"{work}/landing"
+    copy_stations(spark, root, station_path)
     copy_facts(spark, root, fact_path)
-    stations = gaps.known_stations(backfill.stored_stations(spark, root))
-    readings = recorded_readings(spark, root)
-    tables.replace_table(readings, f"{work}/recorded_readings")
-    readings = spark.read.parquet(f"{work}/recorded_readings")
-    rounds = []
+    regions = backfill.request_regions(spark, root)
+    records = tables.read_table(spark, root, tables.API_RECORDS)
+    faults = tables.read_table(spark, root, tables.API_FAULTS)
 
-    def missing() -> DataFrame:
+    def missing(name: str) -> DataFrame:
+        """The gaps of the current tables, stored, as the tables are replaced later."""
+        stations = gaps.known_stations(spark.read.parquet(station_path))
         fact = spark.read.parquet(fact_path).select(*FACT_TABLE)
-        return gaps.missing_days(stations, fact, as_of, lookback_days)
+        tables.replace_table(gaps.missing_days(stations, fact, as_of, lookback_days), f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    def ingest_round(round_no: int, before: DataFrame) -> list[int] | None:
+        """Requests, failures and landed messages of a round, or nothing if a catalog failed."""
+        backfills = gaps.backfill_requests(gaps.gap_ranges(before), backfill.DATASET, backfill.UNITS)
+        plan = request_rows(backfill.ingest_requests(regions, backfills, as_of), as_of)
+        tables.replace_table(plan.withColumn("run_id", F.lit(round_no).cast("bigint")), f"{work}/round_{round_no}/requests")
+        planned = spark.read.parquet(f"{work}/round_{round_no}/requests")
+        totals = [0, 0, 0]
+        for endpoint in ("datatypes", "stations", "data"):
+            requests, path = planned.where(F.col("endpoint") == endpoint), f"{work}/round_{round_no}/{endpoint}"
+            tables.replace_table(answer_pages(requests, records, faults), path)
+            log = spark.read.parquet(path)
+            found = fetchlog.fetch_summary(fetchlog.request_outcomes(requests, log), []).first()
+            if endpoint != "data" and found["failed_requests"]:
+                return None
+            land_messages(landing_messages(requests, log), landing)
+            totals = [n + (found[k] or 0) for n, k in zip(totals, ("requests", "failed_requests", "records"))]
+        return totals
 
-    before = missing().count()
+    rounds = []
+    before = missing("gaps_0")
     for round_no in count(1):
-        if before == 0:
+        totals = ingest_round(round_no, before)
+        if totals is None:
             break
-        planned = gaps.backfill_requests(gaps.gap_ranges(missing()), backfill.DATASET, backfill.UNITS)
-        tables.replace_table(planned, f"{work}/round_{round_no}/requests")
-        planned = spark.read.parquet(f"{work}/round_{round_no}/requests")
-        round_dir = f"{work}/round_{round_no}/landing"
-        land_messages(answer_requests(planned, readings, round_no), round_dir)
-        new_messages = read_landed(spark, round_dir)
-        landed = new_messages.count()
-        if landed:
-            land_messages(new_messages.drop("record_type"), landing)
-            merge_facts(spark, fact_path, fact_source(new_messages, load_time()), f"{work}/round_{round_no}")
-        after = missing().count()
-        rounds.append((round_no, before, planned.count(), landed, after))
-        if after == 0 or after >= before:
+        # Landed messages are newer than all before them, so merging only those gives
+        # the same tables as merging the whole landing table once more.
+        new = read_landed(spark, landing).where(F.col("message_id").startswith(f"{round_no:014d}-")).select(*ENVELOPE_COLUMNS)
+        if round_no == 1:
+            new = new.unionByName(messages(spark, root).select(*ENVELOPE_COLUMNS))
+        at = load_time()
+        merge_stations(spark, station_path, station_source(new, at), f"{work}/round_{round_no}")
+        merge_facts(spark, fact_path, fact_source(new, at), f"{work}/round_{round_no}")
+        after = missing(f"gaps_{round_no}")
+        closed = before.join(after, ["day_", "station_id"], "left_anti").count()
+        rounds.append((round_no, before.count(), *totals, closed, after.count()))
+        if not closed or not rounds[-1][-1]:
             break
         before = after
-    return spark.createDataFrame(
-        rounds, "round int, missing_before bigint, requests bigint, messages_landed bigint, missing_after bigint")
+    return spark.createDataFrame(rounds, ROUND_COLUMNS)
 
 
-
-def planned_requests(spark: SparkSession, root: str, as_of: _dt.date = backfill.AS_OF) -> DataFrame:
-    """One ingest run's requests with ids and JSON parameters, ready to fetch.
+def request_rows(plan: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Planned requests with ids and JSON parameters, ready to fetch.
 
     Ids are a 64-bit hash of the request's endpoint, region, station and
     ``as_of``: stable under recomputation, with no global numbering pass.
     """
-    plan = backfill.plan_ingest_requests(spark, root, as_of)
     return plan.select(
         F.xxhash64("endpoint", "locationid", "stationid", F.lit(as_of.isoformat())).alias("request_id"),
         "endpoint",
@@ -116,6 +121,11 @@ def planned_requests(spark: SparkSession, root: str, as_of: _dt.date = backfill.
     )
 
 
+def planned_requests(spark: SparkSession, root: str, as_of: _dt.date = backfill.AS_OF) -> DataFrame:
+    """One ingest run's requests, ready to fetch."""
+    return request_rows(backfill.plan_ingest_requests(spark, root, as_of), as_of)
+
+
 def ingest(spark: SparkSession, root: str, transport, work: str, as_of: _dt.date = backfill.AS_OF,
            **fetch_options) -> DataFrame:
     """One live ingest run: plan, fetch from executors, land, report counters.
@@ -124,7 +134,6 @@ def ingest(spark: SparkSession, root: str, transport, work: str, as_of: _dt.date
     record of a succeeded request is appended to ``work/landing`` as one
     message with a sorted-key JSON payload.  Returns the run's counters.
     """
-    from obsflow.plans.fetching import landing_messages
     from obsflow.sources.api import fetch_pages
 
     tables.replace_table(planned_requests(spark, root, as_of), f"{work}/requests")

@@ -27,6 +27,8 @@ API_PAGES = "api_pages"
 STORED_STATIONS = "stored_stations"
 STORED_MEASUREMENTS = "stored_measurements"
 INGEST_RUNS = "ingest_runs"
+API_RECORDS = "api_records"
+API_FAULTS = "api_faults"
 
 
 def table_path(root: str, name: str) -> str:

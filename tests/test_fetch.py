@@ -135,15 +135,15 @@ def test_message_roundtrip_decodes_to_the_stored_row(spark):
     assert list(sample) == ["elevation", "id", "latitude", "longitude", "name"]
 
 
-def test_ingest_refresh_loop_never_adds_gaps(spark):
+def test_ingest_refresh_loop_goes_on_while_gaps_close(spark):
     from obsflow.plans import cycle
     rounds = cycle.ingest_refresh_loop(spark, data_dir("sf0.01")).orderBy("round").collect()
-    assert rounds
+    assert rounds and rounds[0]["closed"] > 0
+    for r, following in zip(rounds, rounds[1:]):
+        assert r["closed"] > 0 and r["gaps_after"] == following["gaps_before"] > 0
     for r in rounds:
-        assert r["missing_after"] <= r["missing_before"]
-    last = rounds[-1]
-    assert last["missing_after"] == 0 or last["missing_after"] == last["missing_before"]
-    assert rounds[0]["missing_after"] < rounds[0]["missing_before"]
+        assert r["gaps_after"] >= r["gaps_before"] - r["closed"]
+    assert rounds[-1]["gaps_after"] == 0 or rounds[-1]["closed"] == 0
 
 
 def test_pages_beyond_the_count_are_not_read(spark):

@@ -70,3 +70,39 @@ def test_ingest_then_refresh_closes_gaps(spark, work):
     after = gaps.missing_days(stations, spark.read.parquet(fact_path).select(*FACT_TABLE), cycle.backfill.AS_OF)
     assert after.count() == 0
     assert models.latest_readings(landed).where(F.col("measurement_type_id") == "TMIN").count() == 16
+
+
+def _api(root: str, faults: list[tuple]) -> None:
+    """Made-up records of the API: a station that no table has yet, and days without readings."""
+    def reading(station, day):
+        return ("data", station, _dt.date(2023, 3, day),
+                {"station": station, "datatype": "TMIN", "date": f"2023-03-{day:02}T00:00:00", "value": 0.5})
+
+    held = [("datatypes", "FIPS:08", None, {"id": "TMAX", "name": "Maximum temperature"})]
+    held += [("stations", "FIPS:08", None, {"id": x, "name": x}) for x in ("S1", "S3")]
+    held += [reading("S1", d) for d in (1, 3, 5, 6, 7, 8, 9, 10)] + [reading("S2", 4), reading("S3", 4), reading("S3", 8)]
+    pq.write_table(pa.table({
+        "record_id": list(range(len(held))), "endpoint": [x[0] for x in held], "subject": [x[1] for x in held],
+        "record_date": pa.array([x[2] for x in held], pa.date32()), "record": [json.dumps(x[3]) for x in held]}),
+        tables.table_path(root, tables.API_RECORDS))
+    pq.write_table(pa.table({
+        "endpoint": [x[0] for x in faults], "subject": [x[1] for x in faults], "page_offset": pa.array([1] * len(faults), pa.int32()),
+        "failing_tries": pa.array([x[2] for x in faults], pa.int32()), "status_code": pa.array([500] * len(faults), pa.int32()),
+        "error": ["HTTP 500"] * len(faults)}), tables.table_path(root, tables.API_FAULTS))
+    landed = json.dumps(reading("S2", 10)[3]).encode()
+    pq.write_table(pa.table({
+        "subscription_name": ["main"], "message_id": ["m1"], "publish_time": pa.array([_dt.datetime(2023, 3, 11)], pa.timestamp("us", "UTC")),
+        "data": [landed], "attributes": ['{"record_type": "measurement"}']}), tables.table_path(root, tables.WEATHER_MESSAGES))
+
+
+def test_loop_discovers_stations_and_asks_for_their_gaps(spark, work):
+    root = _root(work)
+    _api(root, [("stations", "FIPS:08", 1), ("data", "S2", 5)])
+    assert [tuple(r) for r in cycle.ingest_refresh_loop(spark, root).orderBy("round").collect()] == [
+        (1, 15, 4, 1, 10, 7, 16), (2, 16, 5, 1, 5, 2, 14), (3, 14, 5, 1, 5, 0, 14)]
+
+
+def test_loop_ends_when_a_catalog_fails(spark, work):
+    root = _root(work)
+    _api(root, [("stations", "FIPS:08", 3)])
+    assert cycle.ingest_refresh_loop(spark, root).count() == 0
