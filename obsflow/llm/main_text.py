@@ -21,17 +21,20 @@ from obsflow.sources.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-DROPPED = {"head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button", "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
-# Names and roles of elements that hold no part of an article.
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side-bar|menu|nav\w*|breadcrumbs?|header|footer|comments?|respond|disqus|share|sharing|social|related|recommended|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+DROPPED = {"head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "button", "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
+# Names and roles of elements that hold no part of an article; "has-sidebar" and the like tell of another element.
+ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side-bar|menu|nav\w*|breadcrumbs?|header|footer|comments?|respond|disqus|share|sharing|social|related|recommended|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+COMMENT_NAMES = re.compile(r"comment|respond|disqus", re.I)
 # An element of the first kind ends an open one of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Element:
+    """``dropped`` is the share of the page's text up to which the element is left out: 0 never, 1 always."""
+
     __slots__ = ("tag", "parent", "parts", "dropped", "points")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
+    def __init__(self, tag: str, parent: Element | None, dropped: float = 0):
         self.tag, self.parent, self.dropped, self.points = tag, parent, dropped, 0.0
         self.parts: list[Element | str] = []
 
@@ -42,6 +45,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.elements = [self.root]
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
@@ -51,8 +55,14 @@ class TreeBuilder(HTMLParser):
             self._close({"p"} | CLOSES.get(tag, set()))
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        dropped = tag in DROPPED or hidden or tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names))
+        dropped = 0.0
+        if tag in DROPPED or hidden:
+            dropped = 1.0
+        elif tag == "form" or names and tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names):
+            # A long discussion may well outweigh the article above it.
+            dropped = 0.9 if COMMENT_NAMES.search(names) else 0.5
         element = Element(tag, self.at, dropped)
+        self.elements.append(element)
         self.at.parts.append(element)
         self.at = element
 
@@ -77,6 +87,22 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def keep_wrappers(elements: list[Element]) -> None:
+    """Keep forms and named elements that hold most of the page's text outside links.
+
+    ``elements`` has every parent before its children.
+    """
+    if not any(0 < x.dropped < 1 for x in elements):
+        return
+    sizes: dict[int, int] = {}
+    for x in reversed(elements):
+        if x.tag != "a" and x.dropped < 1:
+            sizes[id(x)] = sum(len(p.strip()) if isinstance(p, str) else sizes.get(id(p), 0) for p in x.parts)
+    for x in elements:
+        if 0 < x.dropped < 1 and sizes[id(x)] > x.dropped * sizes[id(elements[0])]:
+            x.dropped = 0
+
+
 def walk(root: Element) -> Iterator[tuple[Element | str, Element]]:
     """Kept elements and strings in page order, each with its parent; an element's end repeats it."""
     stack: list[tuple[Element | str, Element]] = [(root, root)]
@@ -100,6 +126,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    keep_wrappers(builder.elements)
     blocks: dict[int, tuple[Element, list[str]]] = {}
     letters: dict[int, list[int]] = {}
     for x, parent in walk(builder.root):

@@ -52,6 +52,16 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert got[2].text == got[3].text == "" and got[4].text == "only <this>" and got[4].n_chars == 11
 
 
+def test_main_text_keeps_an_article_inside_a_form_or_named_wrapper():
+    article = "<h1>Title</h1>" + "<p>A sentence of the article, with commas, and more.</p>" * 5
+    text = "Title" + " A sentence of the article, with commas, and more." * 5
+    around = "<div class='sidebar'><p>Side text.</p></div><form class='search'><p>Find, it, here.</p></form>"
+    for wrapper in ("<div class='content has-sidebar'>{}</div>", "<form id='page'>{}</form>", "<div class='post comments-open'>{}</div>", "<form><div class='share'>{}</div></form>"):
+        assert main_text.main_text(f"<body>{wrapper.format(f'<div>{article}</div>{around}')}</body>") == text
+    thread = "<div class='comments'>" + "<p>A reader says, well, a lot about it.</p>" * 12 + "</div>"
+    assert main_text.main_text(f"<body><div>{article}</div>{thread}</body>") == text
+
+
 def test_components_of_paths_stars_and_loops(spark, work):
     edges = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 120)] + [(7, 7), (201, 200), (200, 201)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), f"{work}/c").collect()}
