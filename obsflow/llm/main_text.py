@@ -3,7 +3,7 @@
 Every paragraph gives points for its length and commas to the elements around
 it, fewer the further out they are.  A container's score is discounted by the
 share of its text that lies in links.  The best container is kept, with those
-siblings that score well themselves.
+siblings that score well themselves, are headings or quotes, or hold few links.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ DROPPED = {"head", "script", "style", "noscript", "template", "nav", "header", "
 # Names and roles of elements that hold no part of an article; "has-sidebar" and the like tell of another element.
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side-bar|menu|nav\w*|breadcrumbs?|header|footer|comments?|respond|disqus|share|sharing|social|related|recommended|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 COMMENT_NAMES = re.compile(r"comment|respond|disqus", re.I)
+# Beside an article: kept even if they are mostly links.
+ARTICLE_PARTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure"}
 # An element of the first kind ends an open one of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -163,8 +165,13 @@ def main_text(html: str) -> str:
     if not best.parent or best.tag in ("article", "main", "body"):
         return text_of(best)
     least = max(3.0, worth(best) / 5)
+
+    def belongs(x: Element) -> bool:
+        all_, linked = letters.get(id(x), [0, 0])
+        return x is best or x.tag in ARTICLE_PARTS or worth(x) >= least or 5 * linked < all_
+
     siblings = [x for x in best.parent.parts if isinstance(x, Element) and not x.dropped]
-    return " ".join(t for x in siblings if x is best or worth(x) >= least or x.tag in ("p", "h1") for t in [text_of(x)] if t)
+    return " ".join(t for x in siblings if belongs(x) for t in [text_of(x)] if t)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

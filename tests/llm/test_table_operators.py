@@ -62,6 +62,13 @@ def test_main_text_keeps_an_article_inside_a_form_or_named_wrapper():
     assert main_text.main_text(f"<body><div>{article}</div>{thread}</body>") == text
 
 
+def test_main_text_keeps_an_article_split_over_several_elements():
+    long = "<p>A sentence of the article, with commas, and more.</p>" * 8
+    html = f"""<body><div><h2>Title</h2><div class='lead'><p>Short lead.</p></div><div class='text'>{long}</div>
+    <blockquote>A quote.</blockquote><div><p>The end.</p></div><div><a href=x>Next page</a> <a href=y>Home</a></div></div></body>"""
+    assert main_text.main_text(html) == "Title Short lead." + " A sentence of the article, with commas, and more." * 8 + " A quote. The end."
+
+
 def test_components_of_paths_stars_and_loops(spark, work):
     edges = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 120)] + [(7, 7), (201, 200), (200, 201)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), f"{work}/c").collect()}
