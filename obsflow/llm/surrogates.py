@@ -5,7 +5,8 @@ strings of its format, under a secret key.  So an entity always gets the same
 surrogate, and two entities never share one: the permutation has no collisions,
 and results outside an entity's own type are passed over by permuting again.
 Script, case, length and punctuation stay.  A title before a name, and with it
-the gender, stays too.
+the gender, stays too.  Each part of a titled name is also replaced wherever
+else it stands in the document.
 """
 
 from __future__ import annotations
@@ -30,16 +31,31 @@ ALPHABETS = [
     "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
     "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
 ]
+# All other letters stand for letters of the same case in their part of Unicode:
+# further Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic and Thai, kana, Han and Hangul.
+BLOCKS = [(0xC0, 0x24F), (0x370, 0x3FF), (0x400, 0x52F), (0x531, 0x587), (0x5D0, 0x5EA), (0x620, 0x64A), (0x671, 0x6D3), *((x, x + 0x7F) for x in range(0x900, 0xE80, 0x80)), (0x1E00, 0x1EFF), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3)]
+for low, high in BLOCKS:
+    rest = [c for c in map(chr, range(low, high + 1)) if c.isalpha() and not any(c in a for a in ALPHABETS[:9])]
+    ALPHABETS += ["".join(c for c in rest if (c.islower(), c.isupper()) == case) for case in ((True, False), (False, True), (False, False))]
 ALPHABET = {c: a for a in ALPHABETS for c in a}
 
 EMAIL = r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"
 ADDRESS = r"(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
 PHONE = r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d))"
 CARD = r"(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
-PERSON = r"(?P<person>(?<=\bMr\. )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bDr\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bMme )|(?<=\bSeñor )|(?<=\bSeñora ))(?P<name>[^\W\d_a-z][^\W\d_]+)"
+# A name has up to four words that begin with a capital or a letter without case, with initials and particles between.
+LOWER = "".join(c for c in map(chr, range(0x1F00)) if c.islower() and c.isalpha())
+FIRST = rf"[^\W\d_{LOWER}]"
+HAN = r"[\u4e00-\u9fff]{2,4}"
+WORD = rf"(?:{HAN}|(?:[Aa]l-|[Ee]l-|[dl]['’])?(?:{FIRST}['’])?{FIRST}[^\W\d_]+(?:[-'’]{FIRST}[^\W\d_]+)*)"
+BETWEEN = rf"(?:{FIRST}\.[ -]?|(?:von|van|vom|zu|zum|zur|der|den|dem|de|del|della|di|da|do|dos|du|des|la|le|las|los|ter|ten|bin|ibn|bint|y|e) ){{0,4}}"
+NAME = rf"{BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,3}}"
+PERSON = rf"(?P<person>(?<=\bMr\. )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bDr\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bMme )|(?<=\bSeñor )|(?<=\bSeñora ))(?!(?:Mr|Mrs|Ms|Dr|Prof)\. )(?P<name>{NAME})"
+PART = re.compile(rf"{FIRST}[^\W\d_]*")
 ENTITY = re.compile("|".join((EMAIL, ADDRESS, PHONE, CARD, PERSON)))
 # Texts without any of this hold no entity.
-WORTH_READING = r"@|\d[ .()-]*\d[ .()-]*\d|(?:Mr|Mrs|Ms|Dr)\. |Herr |Frau |Mme |Señor"
+TITLE = r"(?:Mr|Mrs|Ms|Dr)\. |Herr |Frau |Mme |Señor"
+WORTH_READING = rf"@|\d[ .()-]*\d[ .()-]*\d|{TITLE}"
 
 
 def luhn(digits: str) -> bool:
@@ -106,18 +122,31 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with surrogates, and how many entities it had."""
+    titled = ENTITY.finditer(text) if re.search(TITLE, text) else ()
+    parts = {x for m in titled if m["name"] for x in PART.findall(m["name"]) if len(x) > 1}
+    made = {x: surrogate("person", x, key) for x in parts}
+    made = {x.upper(): y.upper() for x, y in made.items()} | made
+    entity = ENTITY
+    if made:
+        # Parts of names without their title; a genitive s stays behind them.
+        known = "|".join(sorted(made, key=len, reverse=True))
+        cased = known.upper() != known.lower()
+        one = rf"(?<![^\W\u4e00-\u9fff])(?:{known})(?=[sS]?(?![^\W\u4e00-\u9fff]))" if cased else rf"(?:{known})"
+        entity = re.compile(rf"{ENTITY.pattern}|(?P<again>{one}(?:[ -]{one})*)")
+
     def stand_in(m: re.Match) -> str:
-        kind = "person" if m["name"] else m.lastgroup
-        return surrogate(kind, m[0], key)
+        if m["name"] or made and m["again"]:
+            return PART.sub(lambda x: made.get(x[0]) or surrogate("person", x[0], key), m[0])
+        return surrogate(m.lastgroup, m[0], key)
 
-    return ENTITY.subn(stand_in, text)
+    return entity.subn(stand_in, text)
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """``doc_id``, the text with surrogates for personal data, and their number.
 
-    Finds e-mail and IPv4 addresses, phone and card numbers, and names behind a
-    title.  Null text stays null, texts without entities stay as they are,
+    Finds e-mail and IPv4 addresses, phone and card numbers, names behind a title,
+    and the parts of those names elsewhere in the document.  Null text stays null, texts without entities stay as they are,
     repeated rows are treated alike, other columns are ignored, and an empty
     table gives no rows.  Keep ``key`` (1 to 64 bytes) secret: it decides all
     surrogates.
