@@ -26,9 +26,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-duplicates."""
-    first = similarity_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """One document, the one with the smallest id, of each group of near-duplicates.
+
+    Rows that repeat both id and text are kept once.  Documents without an id
+    can't be told apart, so all of them stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    first = similarity_groups(named).where("doc_id = component_id").select("doc_id").distinct()
+    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.select(COLUMNS).unionByName(docs.where("doc_id IS NULL").select(COLUMNS))
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
