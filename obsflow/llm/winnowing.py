@@ -19,11 +19,15 @@ from obsflow.sources.tables import new_work_dir, read_table
 
 WINDOW = 10
 GRAM = 5
+# Up to this many hits (some tens of megabytes) are sent to the texts; beyond it both are shuffled.
+BROADCAST_HITS = 1_000_000
 
 # A-Z become a-z; ASCII characters other than letters and digits separate words.
 UPPER = "".join(map(chr, range(0x41, 0x5B)))
 BETWEEN = "".join(map(chr, [*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def words_of(text: str | Column) -> Column:
     """The words of a text, A-Z lower-cased; none for null."""
@@ -63,11 +67,6 @@ def _hits(docs: DataFrame, prints: DataFrame, length: int, gram: int) -> DataFra
     return found.select("doc_id", "digest", F.lit(length).alias("length"), "start", F.lit(run).alias("run"))
 
 
-def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Id, words and a digest of the text, which tells rows apart that share an id."""
-    return docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("digest"), words_of(text_column).alias("words"))
-
-
 def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   item_column: str = "item_id", window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Words of every document that lie in a passage of a benchmark item.
@@ -86,8 +85,9 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     long_enough = F.least(F.size("words"), F.lit(window))
     cut = items.select(F.col(item_column).cast("string").alias("item"), words_of(text_column).alias("words")).withColumn("length", long_enough)
     lengths = sorted(r[0] for r in cut.where("length > 0").select("length").distinct().collect())  # at most ``window`` of them
-    keyed = _keyed(docs, id_column, text_column)
-    counted = keyed.select("doc_id", "digest", F.size("words").cast("long").alias("n_words"))
+    # The digest of the text tells rows apart that share an id.
+    keyed = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("digest"), F.col(text_column).alias("text"))
+    counted = keyed.select("doc_id", "digest", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     if not lengths:
         return counted.select(F.col("doc_id").alias(id_column), "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
@@ -98,13 +98,16 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
             .write.mode("append").parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
     for length in lengths:
-        _hits(keyed, passages, length, gram).write.mode("append").parquet(f"{folder}/hits")
+        _hits(keyed.select("doc_id", "digest", words_of("text").alias("words")), passages, length, gram).write.mode("append").parquet(f"{folder}/hits")
     hits = spark.read.parquet(f"{folder}/hits")
 
     # Each hit is extended to all stretches that it stands for; they are compared as text.
-    starts = hits.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("length", "start", "run")).alias("hits")).alias("h")
+    starts = hits.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("length", "start", "run")).alias("hits"))
+    if hits.count() <= BROADCAST_HITS:
+        starts = F.broadcast(starts)
+    starts = starts.alias("h")
     same = F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("d.digest") == F.col("h.digest"))
-    near = keyed.alias("d").join(starts, same).select("d.doc_id", "d.digest", "d.words", "h.hits")
+    near = keyed.alias("d").join(starts, same).select("d.doc_id", "d.digest", words_of("d.text").alias("words"), "h.hits")
     near = near.select("doc_id", "digest", F.inline(F.array_distinct(F.concat(*[_extended(n) for n in lengths]))))
     equal = near.join(passages.select("length", "stretch", "item"), ["length", "stretch"])
     # Stretches first lose their items and items their stretches, each in its own grouping.
