@@ -166,8 +166,9 @@ def fetched_records(requests: DataFrame, pages: DataFrame, endpoints: list[str]
                     page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per record in the used pages of succeeded requests.
 
-    Columns: ``request_id``, ``endpoint``, ``page_offset``, ``position``
-    (1-based place in the page) and ``record`` (VARIANT).
+    Columns: ``request_id``, ``endpoint``, ``page_offset``, ``attempt`` (the try
+    that gave the page), ``position`` (1-based place in the page) and ``record``
+    (VARIANT).
     """
     status, used = request_status(attempts(pages), page_size)
     ok_requests = status.where(F.col("succeeded")).select("request_id")
@@ -176,9 +177,9 @@ def fetched_records(requests: DataFrame, pages: DataFrame, endpoints: list[str]
         req = req.where(F.col("endpoint").isin(endpoints))
     pages_used = used.join(ok_requests, "request_id", "left_semi").join(req, "request_id")
     return pages_used.select(
-        "request_id", "endpoint", "page_offset",
+        "request_id", "endpoint", "page_offset", "attempt",
         F.posexplode(results_of(F.col("_body"))).alias("_pos", "record"),
-    ).select("request_id", "endpoint", "page_offset", (F.col("_pos") + 1).alias("position"), "record")
+    ).select("request_id", "endpoint", "page_offset", "attempt", (F.col("_pos") + 1).alias("position"), "record")
 
 
 def typed_fetched_measurements(records: DataFrame) -> DataFrame:

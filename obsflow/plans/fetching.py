@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.functions.json import field, number_value, text_value
 from obsflow.operators import fetchlog
 from obsflow.plans.sqlparts import lenient_day, number_field, text_field
 from obsflow.sources import tables
+from obsflow.sources.api import fetch_pages
+from obsflow.sources.api_records import answer, with_answers
 from obsflow.sources.messages import encode_variant_messages, land_messages
 
 # Subscription name written on messages landed by a replayed ingest run.
@@ -162,9 +165,28 @@ def store_fetch_log(spark: SparkSession, root: str, work: str) -> tuple[DataFram
     return spark.read.parquet(f"{work}/fetch_requests"), spark.read.parquet(f"{work}/api_pages")
 
 
-def landing_messages(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def fetch_pages_live(spark: SparkSession, root: str) -> DataFrame:
+    """Pages the API for every planned request and returns the records of those that succeeded.
+
+    The API is the one that ``api_records`` and ``api_faults`` stand for; the
+    calls, their waits and retries are real.  The log is stored with its failed
+    tries, and a request with a page that fails each time gives no rows.
+    """
+    work = tables.new_work_dir(spark, "fetch_pages_live")
+    requests = requests_of(spark, root)
+    known = with_answers(requests, tables.read_table(spark, root, tables.API_RECORDS), tables.read_table(spark, root, tables.API_FAULTS))
+    log = fetch_pages(spark, known, answer, work)
+    record = F.col("record")
+    return fetchlog.fetched_records(requests, log).select(
+        "request_id", "page_offset", "position", F.col("attempt").alias("attempts"), F.to_json(record).alias("record"),
+        *[text_value(field(record, name)).alias(name) for name in ("id", "station", "datatype", "date")],
+        number_value(field(record, "value")).alias("value"),
+    )
+
+
+def landing_messages(requests: DataFrame, pages: DataFrame, page_size: int = fetchlog.PAGE_SIZE) -> DataFrame:
     """One landing message per record of the used pages of succeeded requests."""
-    records = fetchlog.fetched_records(requests, pages)
+    records = fetchlog.fetched_records(requests, pages, page_size=page_size)
     runs = requests.select("request_id", "run_id", "planned_at")
     rec = records.join(runs, "request_id")
     message_id = F.format_string(

@@ -16,14 +16,13 @@ from obsflow.operators.fetchlog import PAGE_SIZE
 TRIES = 3
 
 
-def answer_pages(requests: DataFrame, records: DataFrame, faults: DataFrame,
-                 page_size: int = PAGE_SIZE, tries: int = TRIES) -> DataFrame:
-    """Every page attempt of the requests (``request_id``, ``endpoint``, JSON ``params``).
+def held_pages(requests: DataFrame, records: DataFrame, faults: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every page that answers one of the requests (``request_id``, ``endpoint``, JSON ``params``).
 
     Catalogs are asked for by ``locationid``, readings by ``stationid`` from
     ``startdate`` to ``enddate``.  Records come in the order of ``record_id``;
-    a request without any gets one empty page.  A page is tried up to
-    ``tries`` times, and none is asked for after one that failed each time.
+    a request without any gets one empty page.  ``failing`` tries of a page fail,
+    with ``status_code`` and ``error``, before it gives ``body``.
     """
     params = F.from_json("params", "map<string,string>")
     asked = requests.select("request_id", "endpoint", params.alias("p")).select(
@@ -50,9 +49,19 @@ def answer_pages(requests: DataFrame, records: DataFrame, faults: DataFrame,
         '{"metadata":{"resultset":{"offset":%d,"count":%d,"limit":%d}},"results":[%s]}',
         "page_offset", "total", F.lit(page_size), F.array_join(F.transform("found", lambda x: x["record"]), ","))
 
-    pages = pages.join(faults, ["endpoint", "subject", "page_offset"], "left").withColumn(
-        "failing", F.coalesce("failing_tries", F.lit(0)))
-    lost = F.min(F.when(F.col("failing") >= tries, F.col("page_offset"))).over(request)
+    return pages.join(faults, ["endpoint", "subject", "page_offset"], "left").select(
+        "request_id", "page_offset", F.coalesce("failing_tries", F.lit(0)).alias("failing"), "status_code", "error", body.alias("body"))
+
+
+def answer_pages(requests: DataFrame, records: DataFrame, faults: DataFrame,
+                 page_size: int = PAGE_SIZE, tries: int = TRIES) -> DataFrame:
+    """Every page attempt that a client of these requests would log.
+
+    A page is tried up to ``tries`` times, and none is asked for after one that
+    failed each time.  Nothing waits.
+    """
+    pages = held_pages(requests, records, faults, page_size)
+    lost = F.min(F.when(F.col("failing") >= tries, F.col("page_offset"))).over(Window.partitionBy("request_id"))
     pages = pages.withColumn("lost", lost).where("lost IS NULL OR page_offset <= lost")
     attempts = pages.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.least(F.col("failing") + 1, F.lit(tries)))))
     ok = F.col("attempt") > F.col("failing")
@@ -61,5 +70,22 @@ def answer_pages(requests: DataFrame, records: DataFrame, faults: DataFrame,
         F.current_timestamp().alias("started_at"), F.current_timestamp().alias("ended_at"),
         F.when(ok, F.lit(200)).otherwise(F.col("status_code")).alias("status_code"),
         F.when(~ok, F.coalesce("error", F.lit("failed"))).alias("error"),
-        F.when(ok, body).alias("body"),
+        F.when(ok, F.col("body")).alias("body"),
     )
+
+
+def with_answers(requests: DataFrame, records: DataFrame, faults: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The requests with the pages that answer them as ``answers``, for :func:`answer`."""
+    pages = held_pages(requests, records, faults, page_size)
+    answers = pages.groupBy("request_id").agg(F.collect_list(F.struct("page_offset", "failing", "status_code", "error", "body")).alias("answers"))
+    return requests.select("request_id", "endpoint", "params").join(answers, "request_id")
+
+
+def answer(endpoint: str, params: dict, attempt: int) -> tuple:
+    """A transport for requests that carry their ``answers``; the first ``failing`` tries of a page fail."""
+    page = next(p for p in params["answers"] if p["page_offset"] == params["offset"])
+    if attempt > page["failing"]:
+        return 200, page["body"]
+    if page["status_code"] is None or page["status_code"] != page["status_code"]:
+        raise TimeoutError(page["error"])
+    return int(page["status_code"]), None
