@@ -50,7 +50,9 @@ def parse_object(text: Column | str) -> Column:
 
     # The lambda binds the parsed array, so that it is parsed once for both elements.
     parsed = F.get(F.transform(F.array(in_array), only_element), F.lit(0))
-    return F.when(is_object_text & (~t.contains("]") | as_field.isNotNull()), parsed)
+    # Nothing can follow an object whose first closing brace ends the text.
+    flat = is_object_text & (F.instr(trimmed, "}") == F.length(trimmed))
+    return F.when(flat, F.try_parse_json(t)).when(is_object_text & (~t.contains("]") | as_field.isNotNull()), parsed)
 
 
 def variant_kind(value: Column) -> Column:

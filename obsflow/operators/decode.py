@@ -113,16 +113,17 @@ def decode_measurements(messages: DataFrame) -> DataFrame:
     return decode(messages, MEASUREMENT)
 
 
-def typed_measurements(decoded: DataFrame, strict: bool = False) -> DataFrame:
+def typed_measurements(decoded: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Name and type decoded readings as fact columns.
 
     ``measurement_date`` is the first 10 characters of ``date`` read as
     yyyy-MM-dd.  Leniently (the default) bad text becomes NULL; with
     ``strict=True`` a present but unreadable date raises an error.  Values are
-    already doubles or NULL after decoding.
+    already doubles or NULL after decoding.  Columns in ``keep`` stay as they are.
     """
     day = strict_day(F.col("date")) if strict else lenient_day(F.col("date"))
     return decoded.select(
+        *keep,
         "message_id",
         "publish_time",
         F.col("station").alias("station_id"),
@@ -145,6 +146,26 @@ def payload_problem(data: Column) -> Column:
     )
 
 
+def unreadable_values(messages: DataFrame) -> DataFrame:
+    """``record_type`` and ``message_id`` of messages with text where a strict cast needs a value.
+
+    That is a JSON string that isn't a whole decimal number in a numeric field, or
+    a reading's date whose first 10 characters aren't a yyyy-MM-dd date.
+    """
+    kind = F.col("record_type") if "record_type" in messages.columns else record_type(F.col("attributes"))
+    parsed = with_payload(messages.select("message_id", "data", kind.alias("record_type")).where(F.col("record_type").isin(list(FIELDS))))
+    bad = F.lit(False)
+    for name, fields in FIELDS.items():
+        for key, _, sort in fields:
+            if sort == "number":
+                value = field(F.col("_payload"), key)
+                text = F.try_variant_get(value, "$", "string")
+                bad = bad | ((F.col("record_type") == name) & F.coalesce(is_json_string(value) & ~text.rlike(DECIMAL_NUMBER), F.lit(False)))
+    day = text_value(field(F.col("_payload"), "date"))
+    bad = bad | ((F.col("record_type") == MEASUREMENT) & day.isNotNull() & lenient_day(day).isNull())
+    return parsed.where(bad).select("record_type", "message_id")
+
+
 def cast_failures(messages: DataFrame) -> DataFrame:
     """Reading fields whose text is present but fails a strict cast.
 

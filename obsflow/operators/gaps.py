@@ -90,9 +90,10 @@ def gap_ranges(gaps: DataFrame) -> DataFrame:
     )
 
 
-def backfill_requests(ranges: DataFrame, dataset: str = "GHCND", units: str = "metric") -> DataFrame:
-    """One daily-summaries data request per station range."""
+def backfill_requests(ranges: DataFrame, dataset: str = "GHCND", units: str = "metric", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One daily-summaries data request per station range; columns in ``keep`` stay."""
     return ranges.select(
+        *keep,
         F.col("station_id").alias("stationid"),
         F.lit(dataset).alias("datasetid"),
         F.lit(units).alias("units"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Newest first: greatest publish_time, ties broken by the greater message_id.
@@ -72,14 +72,22 @@ def with_seeds(df: DataFrame, seeds: DataFrame, keys: list[str] | None = None) -
     return df.unionByName(missing)
 
 
+def without_repeats(source: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a merge source; reading them fails if a key without NULL parts occurs twice."""
+    alone = ~_all_not_null(keys) | (F.count(F.lit(1)).over(Window.partitionBy(*keys)) == 1)
+    return source.withColumn("_alone", F.assert_true(alone, "the merge source repeats a key")).where("_alone IS NULL").drop("_alone")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``.
 
     Target rows whose key equals a source row's key are replaced; new keys are
     inserted; other target rows are kept unchanged.  A key with a NULL part
-    never matches, so such rows are kept (target) or added (source).
+    never matches, so such rows are kept (target) or added (source).  A source
+    that repeats a key without NULL parts is refused: the merge fails with an
+    error before anything is written.
     """
-    source = source.select(*target.columns)
+    source = without_repeats(source.select(*target.columns), keys)
     kept = target.join(source.select(*keys).where(_all_not_null(keys)), keys, "left_anti")
     return kept.unionByName(source)
 

@@ -66,8 +66,13 @@ MISSING_DAYS_COMMENT = (
 
 def missing_days_view(spark: SparkSession, root: str) -> DataFrame:
     """Publish the missing station-days as the view ``missing_days_v``."""
-    df = missing_days(spark, root)
-    tables.publish_view(spark, "missing_days_v", df, MISSING_DAYS_COMMENT)
+    stations, readings = (tables.sql_name(tables.table_path(root, t)) for t in (tables.STORED_STATIONS, tables.STORED_MEASUREMENTS))
+    days = f"explode(sequence(date_sub(DATE'{AS_OF}', {LOOKBACK_DAYS}), DATE'{AS_OF}'))"
+    tables.publish_view(spark, "missing_days_v", f"""
+        SELECT g.day_, g.station_id
+        FROM (SELECT {days} AS day_, id AS station_id FROM (SELECT DISTINCT id FROM {stations} WHERE id IS NOT NULL)) g
+        LEFT ANTI JOIN (SELECT * FROM {readings} WHERE measurement_date BETWEEN date_sub(DATE'{AS_OF}', {LOOKBACK_DAYS}) AND DATE'{AS_OF}') m
+        ON m.station_id = g.station_id AND m.measurement_date = g.day_""", MISSING_DAYS_COMMENT)
     return spark.table("missing_days_v")
 
 
@@ -157,6 +162,12 @@ def plan_ingest_requests(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     return ingest_requests(request_regions(spark, root), backfill_requests(spark, root, as_of), as_of)
 
 
+def data_params(backfills: DataFrame) -> DataFrame:
+    """The planned data requests with their query parameters as ``params``."""
+    names = ("datasetid", "stationid", "units", "startdate", "enddate")
+    return backfills.withColumn("params", F.create_map(*[x for n in names for x in (F.lit(n), F.col(n))]))
+
+
 def ingest_requests(regions: DataFrame, backfills: DataFrame, as_of=AS_OF) -> DataFrame:
     """The catalog requests of the regions (``location_id``), then the given backfills."""
     start = (as_of - _dt.timedelta(days=7)).isoformat()
@@ -172,13 +183,8 @@ def ingest_requests(regions: DataFrame, backfills: DataFrame, as_of=AS_OF) -> Da
         F.create_map(F.lit("locationid"), F.col("location_id"), F.lit("enddate"), F.lit(CATALOG_END),
                      F.lit("startdate"), F.lit(start)).alias("params"),
     )
-    data = backfills.select(
-        F.lit(3).alias("step"), F.lit("data").alias("endpoint"), nulls.alias("locationid"),
-        F.col("stationid"),
-        F.create_map(F.lit("datasetid"), F.col("datasetid"), F.lit("stationid"), F.col("stationid"),
-                     F.lit("units"), F.col("units"), F.lit("startdate"), F.col("startdate"),
-                     F.lit("enddate"), F.col("enddate")).alias("params"),
-    )
+    data = data_params(backfills).select(
+        F.lit(3).alias("step"), F.lit("data").alias("endpoint"), nulls.alias("locationid"), "stationid", "params")
     return datatypes.unionByName(stations).unionByName(data).orderBy("step", "locationid", "stationid").drop("step")
 
 

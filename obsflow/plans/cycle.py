@@ -13,6 +13,7 @@ planned requests; pages that fail are tried again as a client would.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from obsflow.plans.warehouse import (
     station_source,
 )
 from obsflow.sources import tables
+from obsflow.sources.api import Transport, fetch_pages
 from obsflow.sources.api_records import answer_pages
 from obsflow.sources.messages import ENVELOPE_COLUMNS, land_messages, read_landed
 
@@ -109,11 +111,11 @@ def ingest_refresh_loop(spark: SparkSession, root: str, as_of: _dt.date = backfi
 def request_rows(plan: DataFrame, as_of: _dt.date) -> DataFrame:
     """Planned requests with ids and JSON parameters, ready to fetch.
 
-    Ids are a 64-bit hash of the request's endpoint, region, station and
+    Ids are a positive 63-bit hash of the request's endpoint, region, station and
     ``as_of``: stable under recomputation, with no global numbering pass.
     """
     return plan.select(
-        F.xxhash64("endpoint", "locationid", "stationid", F.lit(as_of.isoformat())).alias("request_id"),
+        F.shiftrightunsigned(F.xxhash64("endpoint", "locationid", "stationid", F.lit(as_of.isoformat())), 1).alias("request_id"),
         "endpoint",
         F.to_json("params").alias("params"),
         F.coalesce("locationid", F.lit("")).alias("location_id"),
@@ -121,23 +123,34 @@ def request_rows(plan: DataFrame, as_of: _dt.date) -> DataFrame:
     )
 
 
-def planned_requests(spark: SparkSession, root: str, as_of: _dt.date = backfill.AS_OF) -> DataFrame:
-    """One ingest run's requests, ready to fetch."""
-    return request_rows(backfill.plan_ingest_requests(spark, root, as_of), as_of)
+class CatalogFailed(RuntimeError):
+    """A catalog request failed after all tries, so the run ended there."""
 
 
-def ingest(spark: SparkSession, root: str, transport, work: str, as_of: _dt.date = backfill.AS_OF,
-           **fetch_options) -> DataFrame:
+def ingest(spark: SparkSession, root: str, transport: Transport, work: str, as_of: _dt.date | None = None,
+           page_size: int = fetchlog.PAGE_SIZE, **fetch_options) -> DataFrame:
     """One live ingest run: plan, fetch from executors, land, report counters.
 
-    The plan and the fetch log are stored before records are derived; every
-    record of a succeeded request is appended to ``work/landing`` as one
-    message with a sorted-key JSON payload.  Returns the run's counters.
+    ``as_of`` is today (UTC) by default.  The type catalog comes first, then the
+    station catalog, then the readings; a failed catalog request raises
+    :class:`CatalogFailed`, and what has landed before stays.  Plan and fetch log
+    are stored before records are derived; every record of a succeeded request is
+    appended to ``work/landing`` as one message with a sorted-key JSON payload.
+    Message ids begin with the run's start, so those of later runs are greater.
     """
-    from obsflow.sources.api import fetch_pages
-
-    tables.replace_table(planned_requests(spark, root, as_of), f"{work}/requests")
-    requests = spark.read.parquet(f"{work}/requests").withColumn("run_id", F.lit(0).cast("bigint"))
-    log = fetch_pages(spark, requests, transport, f"{work}/log", **fetch_options)
-    land_messages(landing_messages(requests, log), f"{work}/landing")
-    return fetchlog.fetch_summary(fetchlog.request_outcomes(requests, log), ["run_id"]).drop("run_id")
+    began = _dt.datetime.now(_dt.timezone.utc)
+    as_of, run = as_of or began.date(), f"{work}/run-{began:%Y%m%d%H%M%S%f}"
+    plan = request_rows(backfill.plan_ingest_requests(spark, root, as_of), as_of)
+    tables.replace_table(plan.withColumn("run_id", F.lit(int(f"{began:%Y%m%d%H%M%S}"))), f"{run}/requests")
+    planned, logs = spark.read.parquet(f"{run}/requests"), []
+    for endpoint in ("datatypes", "stations", "data"):
+        requests = planned.where(F.col("endpoint") == endpoint)
+        log = fetch_pages(spark, requests, transport, f"{run}/{endpoint}", page_size=page_size, **fetch_options)
+        logs.append(log)
+        if endpoint != "data":
+            failed = fetchlog.request_outcomes(requests, log, page_size).where("outcome != 'succeeded'").count()
+            if failed:
+                raise CatalogFailed(f"{failed} requests for {endpoint} failed")
+        land_messages(landing_messages(requests, log, page_size), f"{work}/landing")
+    outcomes = fetchlog.request_outcomes(planned, reduce(DataFrame.unionByName, logs), page_size)
+    return fetchlog.fetch_summary(outcomes, ["run_id"]).drop("run_id")

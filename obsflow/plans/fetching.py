@@ -10,7 +10,7 @@ padded so that they sort in fetch order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.json import field, number_value, text_value
@@ -184,17 +184,21 @@ def fetch_pages_live(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def landing_messages(requests: DataFrame, pages: DataFrame, page_size: int = fetchlog.PAGE_SIZE) -> DataFrame:
-    """One landing message per record of the used pages of succeeded requests."""
+def landing_messages(requests: DataFrame, pages: DataFrame, page_size: int = fetchlog.PAGE_SIZE,
+                     subscription: Column | None = None) -> DataFrame:
+    """One landing message per record of the used pages of succeeded requests.
+
+    ``subscription`` may be built from the requests' columns.
+    """
     records = fetchlog.fetched_records(requests, pages, page_size=page_size)
-    runs = requests.select("request_id", "run_id", "planned_at")
-    rec = records.join(runs, "request_id")
+    rec = records.join(requests.drop("endpoint"), "request_id")
     message_id = F.format_string(
         "%014d-%012d-%09d-%06d", F.col("run_id"), F.col("request_id"), F.col("page_offset"), F.col("position")
     )
     msgs = encode_variant_messages(
         rec.withColumn("_mid", message_id).withColumn("_rt", fetchlog.record_type_of(F.col("endpoint"))),
-        F.col("record"), F.col("_rt"), F.col("_mid"), F.col("planned_at"), F.lit(REPLAY_SUBSCRIPTION),
+        F.col("record"), F.col("_rt"), F.col("_mid"), F.col("planned_at"),
+        F.lit(REPLAY_SUBSCRIPTION) if subscription is None else subscription,
     )
     return msgs
 

@@ -129,12 +129,3 @@ def seeds_frame(spark: SparkSession) -> DataFrame:
     """The temperature seed rows as a DataFrame."""
     return seed_rows(spark, TEMPERATURE_SEEDS, "id string, name string")
 
-
-def starter_example(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The two starter models: ids 1 and NULL (union all), then only id 1.
-
-    A minimal case for the key tests: the first fails its not-null test, the
-    equality filter of the second drops the NULL row.
-    """
-    first = spark.createDataFrame([(1,)], "id bigint").unionByName(spark.createDataFrame([(None,)], "id bigint"))
-    return first, first.where(F.col("id") == 1)

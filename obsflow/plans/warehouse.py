@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.operators import quality
-from obsflow.operators.keyed import latest_per_key, load_time, stamp, upsert
+from obsflow.operators.keyed import latest_per_key, load_time, stamp, upsert, without_repeats
 from obsflow.plans import models
 from obsflow.plans.landing import messages
 from obsflow.plans.sqlparts import DECODE_MEASUREMENTS_CTE, MODELS_CTE
@@ -48,7 +48,7 @@ def merge_stations(spark: SparkSession, target: str, source: DataFrame, work: st
     absent target is created from the source.
     """
     if not tables.path_exists(spark, target):
-        tables.replace_table(source.select(*STATION_TABLE), target)
+        tables.replace_table(without_repeats(source.select(*STATION_TABLE), ["id"]), target)
         return spark.read.parquet(target).select(*STATION_TABLE)
     current = spark.read.parquet(target).select(*STATION_TABLE)
     tables.replace_table(source.select(*STATION_TABLE), f"{work}/_source_stations")
@@ -72,8 +72,8 @@ def merge_facts(spark: SparkSession, target: str, source: DataFrame, work: str)
     created from the source.
     """
     if not tables.path_exists(spark, target):
-        first = with_fact_partition(source.select(*FACT_TABLE))
-        tables.staged_replace(first, target, f"{work}/_staging_facts", [FACT_PARTITION], cluster_by=models.FACT_KEYS)
+        first = with_fact_partition(without_repeats(source.select(*FACT_TABLE), models.FACT_KEYS))
+        tables.write_spread(first, target, FACT_PARTITION, models.FACT_KEYS)
         # A table without rows has no file that could name its columns.
         return spark.read.schema(first.schema).parquet(target).select(*FACT_TABLE)
     current = read_facts(spark, target)

@@ -90,6 +90,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_spread(df: DataFrame, path: str, partition_by: str, cluster_by: list[str]) -> None:
+    """Write a new partitioned table in one pass over ``df``.
+
+    Range boundaries would need a pass of their own.  Instead the rows of each
+    partition value go to a sixteenth of the tasks, by a hash of their keys.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*cluster_by), F.lit(max(n // 16, 1)))
+    spread = df.repartition(n, partition_by, share).sortWithinPartitions(partition_by, *cluster_by)
+    spread.write.partitionBy(partition_by).parquet(path)
+
+
 def staged_replace(
     df: DataFrame,
     path: str,
@@ -131,15 +143,19 @@ def replace_from(staged: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def publish_view(spark: SparkSession, name: str, df: DataFrame, comment: str | None = None) -> None:
-    """Create or replace a named view of ``df`` for SQL users.
+def publish_view(spark: SparkSession, name: str, query: str, comment: str) -> None:
+    """Create or replace a view in the catalog, with a description.
 
-    Temporary views carry no description in the catalog, so the comment is
-    kept as a session setting ``obsflow.view.<name>.comment``.
+    ``query`` reads stored tables only (see :func:`sql_name`), so the view always
+    shows their rows as they are now.
     """
-    df.createOrReplaceTempView(name)
-    if comment:
-        spark.conf.set(f"obsflow.view.{name}.comment", comment)
+    text = comment.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{text}' AS {query}")
+
+
+def sql_name(path: str) -> str:
+    """How SQL names the Parquet table at ``path``."""
+    return "parquet.`" + path.replace("`", "``") + "`"
 
 
 def rows_in_partitions(table: DataFrame, touched: DataFrame, partition_by: list[str]) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from obsflow.operators import fetchlog
 from obsflow.sources.api import fetch_pages
@@ -44,3 +46,19 @@ def test_fetch_pages_with_stub(spark, work, page_size):
     assert by_station["S0"]["records"] == 0 and by_station["S5"]["records"] == 5
     records = fetchlog.fetched_records(reqs, log, page_size=page_size)
     assert records.count() == 2500 + 5 + 7
+
+
+def test_waits_overlap_and_silent_calls_are_given_up(spark, work):
+    def stub(endpoint, params, attempt):
+        # Made-up API: every page fails once, and one never answers in time.
+        if params["stationid"] == "silent":
+            time.sleep(30)
+        return (503, None) if attempt == 1 else (200, "{}")
+
+    rows = [(i, 1, "", "data", json.dumps({"stationid": "silent" if i == 0 else "S"}), None) for i in range(12)]
+    log = fetch_pages(spark, spark.createDataFrame(rows, REQUESTS), stub, work, tries=2, delay=2.0, timeout=1.0, concurrency=1)
+    spans = log.groupBy("request_id").agg(F.count("*").alias("n"), F.min("started_at").alias("a"), F.max("ended_at").alias("b")).collect()
+    assert all(r.n == 2 for r in spans)
+    assert log.where("request_id = 0 AND error LIKE 'no answer within%' AND status_code IS NULL").count() == 2
+    # One after the other they would wait for 24 seconds.
+    assert (max(r.b for r in spans) - min(r.a for r in spans)).total_seconds() < 15

@@ -8,10 +8,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from obsflow.operators import gaps
-from obsflow.plans import cycle, models
+from obsflow.plans import cycle, models, setup
 from obsflow.plans.warehouse import FACT_TABLE, copy_facts, fact_source, merge_facts
 from obsflow.operators.keyed import load_time
 from obsflow.sources import tables
@@ -55,7 +56,7 @@ def test_ingest_then_refresh_closes_gaps(spark, work):
         return 200, json.dumps({"metadata": {"resultset": {"count": len(results)}}, "results": results})
 
     run = os.path.join(work, "run")
-    counters = cycle.ingest(spark, root, stub, run, delay=0.0).first()
+    counters = cycle.ingest(spark, root, stub, run, cycle.backfill.AS_OF, delay=0.0).first()
     assert counters["failed_requests"] == 0 and counters["requests"] == 4
     landed = read_landed(spark, os.path.join(run, "landing"))
     counts = {r[0]: r[1] for r in landed.groupBy("record_type").count().collect()}
@@ -106,3 +107,40 @@ def test_loop_ends_when_a_catalog_fails(spark, work):
     root = _root(work)
     _api(root, [("stations", "FIPS:08", 3)])
     assert cycle.ingest_refresh_loop(spark, root).count() == 0
+
+
+def test_ingest_lands_all_pages_and_stops_at_a_failed_catalog(spark, work):
+    root = _root(work)
+
+    def stub(endpoint, params, attempt):
+        # Made-up API: 25 types and stations; the station catalog fails if this run's tries are used up.
+        if endpoint == "stations" and params["limit"] == 7:
+            return 500, "down"
+        found = [{"id": f"X{i}"} for i in range(25)] if endpoint != "data" else []
+        page = found[params["offset"] - 1 : params["offset"] - 1 + params["limit"]]
+        return 200, json.dumps({"metadata": {"resultset": {"count": len(found)}}, "results": page})
+
+    run = os.path.join(work, "run")
+    assert cycle.ingest(spark, root, stub, run, page_size=10, delay=0.0).first()["records"] == 50
+    with pytest.raises(cycle.CatalogFailed):
+        cycle.ingest(spark, root, stub, run, page_size=7, delay=0.0)
+    landed = read_landed(spark, os.path.join(run, "landing"))
+    assert {r[0]: r[1] for r in landed.groupBy("record_type").count().collect()} == {"datatype": 50, "station": 25}
+    assert landed.select("message_id").distinct().count() == 75
+
+
+def test_first_ingest_takes_every_location_as_far_as_it_gets(spark, work):
+    root = _root(work)
+    _api(root, [("data", "S1", 1)])
+    records = tables.read_table(spark, root, tables.API_RECORDS)
+    catalogs = records.where("endpoint != 'data'")
+    for name in ("NO-TYPES", "NO-STATIONS"):
+        records = records.unionByName(catalogs.withColumn("subject", F.lit(name)))
+    faults = spark.createDataFrame([("datatypes", "NO-TYPES", 1, 3, 500, "e"), ("stations", "NO-STATIONS", 1, 9, None, "e"), ("data", "S3", 1, 2, 500, "e")],
+                                   tables.read_table(spark, root, tables.API_FAULTS).schema)
+    plan = setup.FirstIngest(records, faults, os.path.join(work, "new"), cycle.backfill.AS_OF, 7)
+    assert sorted(map(tuple, plan.run().collect())) == [
+        ("FIPS:08", "loaded", 1, 2, 9, 2, 0, 7),
+        ("NO-STATIONS", "aborted", 1, 0, 0, 0, 0, 0),
+        ("NO-TYPES", "aborted", 0, 0, 0, 0, 0, 0),
+    ]

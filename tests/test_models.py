@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fixture_messages import AS_OF, envelope, messages
 from obsflow.operators import analysis, decode, gaps, keyed, quality
-from obsflow.plans import models
+from obsflow.plans import models, starter, warehouse
 
 
 def _ids(df, col):
@@ -121,6 +121,18 @@ def test_upsert_twice_equals_once(spark):
     assert {r["id"]: r["v"] for r in once.where("id IS NOT NULL").collect()} == {"A": 1, "B": 20, "C": 30}
 
 
+def test_merge_refuses_a_source_that_repeats_a_key(spark, work):
+    target = spark.createDataFrame([("A", 1)], "id string, v int")
+    nameless = spark.createDataFrame([(None, 2), (None, 2), ("B", 3)], "id string, v int")
+    assert keyed.upsert(target, nameless, ["id"]).count() == 4
+    with pytest.raises(Exception, match="repeats a key"):
+        keyed.upsert(target, nameless.union(nameless), ["id"]).write.parquet(f"{work}/merged")
+    m = messages(spark)
+    with pytest.raises(Exception, match="repeats a key"):
+        source = warehouse.station_source(m, keyed.load_time())
+        warehouse.merge_stations(spark, f"{work}/stations", source.union(source), work)
+
+
 def test_concatenated_key_collision(spark):
     d = _dt.date(2023, 3, 1)
     fact = spark.createDataFrame([("AB", "C", d), ("A", "BC", d)],
@@ -187,8 +199,12 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert sorted(a, key=repr) == sorted(b, key=repr)
 
 
-def test_starter_example_key_tests(spark):
-    first, second = models.starter_example(spark)
+def test_starter_example_key_tests(spark, work):
+    rows = spark.createDataFrame([(1, 1), (2, None), (3, 2)], "row_no bigint, id bigint")
+    first, second = starter.build(rows, work).values()
+    assert [r.id for r in second.collect()] == [1]
+    described = {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED second_model").collect()}
+    assert described["Type"] == "VIEW" and described["Comment"] == starter.COMMENT
     report = {(r["table_name"], r["check_name"]): r["passed"] for r in quality.check_report(
         [("first", first, "id"), ("second", second, "id")]).collect()}
     assert report == {("first", "unique"): True, ("first", "not_null"): False,

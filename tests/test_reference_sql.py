@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from obsflow.plans import backfill, fetching, landing, marts, warehouse
+from obsflow.plans import backfill, fetching, history, landing, marts, starter, strict, warehouse
 from obsflow.plans.landing import messages
 from support import assert_same, data_dir
 
@@ -25,6 +25,10 @@ CASES = [
     (landing.busiest_stations, landing.BUSIEST_STATIONS_SQL),
     (landing.republished_readings, landing.REPUBLISHED_READINGS_SQL),
     (landing.station_changes, landing.STATION_CHANGES_SQL),
+    (history.station_relocations, history.STATION_RELOCATIONS_SQL),
+    (history.late_readings, history.LATE_READINGS_SQL),
+    (strict.strict_refresh, strict.STRICT_REFRESH_SQL),
+    (starter.starter_example, starter.STARTER_EXAMPLE_SQL),
     (marts.temperature_by_station, marts.TEMPERATURE_BY_STATION_SQL),
     (marts.temperature_by_elevation, marts.TEMPERATURE_BY_ELEVATION_SQL),
     (marts.elevation_trend, marts.ELEVATION_TREND_SQL),
@@ -35,6 +39,7 @@ CASES = [
     (marts.reading_latency, marts.READING_LATENCY_SQL),
     (backfill.expected_grid, backfill.EXPECTED_GRID_SQL),
     (backfill.missing_days, backfill.MISSING_DAYS_SQL),
+    (backfill.missing_days_view, backfill.MISSING_DAYS_SQL),
     (backfill.missing_temperature_days, backfill.MISSING_TEMPERATURE_DAYS_SQL),
     (backfill.gap_ranges, backfill.GAP_RANGES_SQL),
     (backfill.backfill_requests, backfill.BACKFILL_REQUESTS_SQL),
