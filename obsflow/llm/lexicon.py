@@ -169,9 +169,11 @@ def publish_lexicon(spark: SparkSession, data: np.ndarray) -> str:
     return name
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, read_back: bool = False) -> DataFrame:
     """``doc_id`` and the token ids of every text, as little-endian unsigned 32-bit integers.
 
+    With ``read_back`` the rows also have the text that the ids stand for, as
+    :func:`decode` gives it, without a second step and its workers.
     Null or empty text has no ids.  Repeated rows and null document ids are
     kept, other columns are ignored, and an empty table gives no rows.
     """
@@ -188,9 +190,12 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             flat, offsets = encoder.encode(part.column("text"))
             data = pa.py_buffer(flat.astype("<u4").tobytes())
             binary = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer((4 * offsets).astype(np.int32).tobytes()), data])
-            yield pa.record_batch([part.column("doc_id"), binary], ["doc_id", "ids"])
+            columns = {"doc_id": part.column("doc_id"), "ids": binary}
+            if read_back:
+                columns["decoded"] = pa.array([encoder.decode(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
+            yield pa.record_batch(list(columns.values()), list(columns))
 
-    return rows.mapInArrow(ids, "doc_id long, ids binary")
+    return rows.mapInArrow(ids, "doc_id long, ids binary" + ", decoded string" * read_back)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -210,7 +215,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    found = decode(encode(read_table(spark, root, "documents"), path), path)
+    found = encode(read_table(spark, root, "documents"), path, read_back=True)
     return found.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -13,17 +13,18 @@ Encoder = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
 
 
 class Memo:
-    """Encodes each distinct string once and remembers up to ``limit`` of them.
+    """Encodes each distinct string once and remembers strings of about ``limit`` bytes in all.
 
     When the memory is full it starts afresh, which costs time, never results.
     """
 
-    def __init__(self, encode: Encoder, limit: int = 800_000):
+    def __init__(self, encode: Encoder, limit: int = 48 << 20):
         self.encode, self.limit = encode, limit
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids, self.offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _rows(self, strings: pa.StringArray) -> np.ndarray:
@@ -31,9 +32,13 @@ class Memo:
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in words if w not in self.known]
         if new:
-            if len(self.known) + len(new) > self.limit:
+            # A string takes its characters and about 150 bytes as an object with its place.
+            size = sum(map(len, new)) + 150 * len(new)
+            if self.held and self.held + size > self.limit:
                 self._clear()
                 new = words
+                size = sum(map(len, new)) + 150 * len(new)
+            self.held += size
             ids, offsets = self.encode(pa.array(new, pa.string()))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)])

@@ -8,10 +8,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from obsflow.llm import alignment, prefix_trie, winnowing
+from obsflow.llm import alignment, lexicon, prefix_trie, winnowing
+from obsflow.llm.memo import Memo
 
 
 def _words(text):
@@ -133,3 +136,17 @@ def test_alignment_keeps_its_memory_bounded(monkeypatch):
         tokens.align([" ".join(f"word{i}x{k}" for k in range(30))])
         assert len(tokens.known) <= 60
     assert tokens.align(["some words"])[0] == first
+
+
+def test_memo_keeps_to_its_bytes():
+    memo = Memo(lambda words: (np.arange(len(words), dtype=np.int32), np.arange(len(words) + 1)), limit=20_000)
+    for i in range(30):
+        assert memo.count(pa.array([f"{i}-{k}" for k in range(60)])).tolist() == [1] * 60
+        assert memo.held <= 20_000 and len(memo.known) <= 130
+
+
+def test_ids_read_back_in_the_same_step(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, "Some words, some more."), (2, None), (3, "")], "doc_id long, text string")
+    once = lexicon.encode(docs, path, read_back=True)
+    assert sorted(once.collect()) == sorted(lexicon.decode(lexicon.encode(docs, path), path).collect())
