@@ -136,7 +136,8 @@ def _describe(docs: DataFrame, classes: np.ndarray, size: int, percent: int) ->
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s for b in batches for s in slices(b, "text")):
+        # The counters of parity bits take 16 KB a row.
+        for part in (s for b in batches for s in slices(b, "text", max_rows=1024)):
             grams, offsets = shingle_sets(part.column("text"), size)
             sizes = np.diff(offsets)
             owner = np.repeat(np.arange(len(sizes)), sizes)

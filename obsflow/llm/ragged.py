@@ -31,8 +31,8 @@ def sum_rows(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose text adds up to about ``max_bytes``.
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of at most ``max_rows`` rows whose text adds up to about ``max_bytes``.
 
     A single longer text makes a run of its own, so every text stays whole.
     """
@@ -40,8 +40,8 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
     run = np.cumsum(sizes, dtype=np.int64) // max_bytes
     cuts = np.flatnonzero(np.diff(run)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-        if b > a:
-            yield batch.slice(a, b - a)
+        for start in range(a, b, max_rows):
+            yield batch.slice(start, min(max_rows, b - start))
 
 
 def string_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
