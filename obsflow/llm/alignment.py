@@ -23,6 +23,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
@@ -44,11 +46,12 @@ from obsflow.sources.tables import new_work_dir, read_table
 
 RADIX = 64
 OPEN_RUNS = 64
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 192 << 20
 
 # A space that both tokenizers cut before: no space stands before it, and no other white space on both sides.
 CUT = regex.compile(rf"(?<=[^{SPACE}])(?= )|(?<=[^ ])(?= [^{SPACE}])")
-SPACES_MEET = regex.compile(rf" [{SPACE}]|[{SPACE}] ")
+SPACES = re.compile(f"[{SPACE}][{SPACE}]")
+SPACES_MEET = re.compile(rf" [{SPACE}]|[{SPACE}] ")
 
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long"
 
@@ -62,14 +65,14 @@ class Aligner:
         special = {t["content"] for t in spec["added_tokens"]}
         ranks = {bytes(map(of_character.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.bytes_tokenizer = tiktoken.Encoding("bytes", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes = [0] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.a_sizes[i] = len(token)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         n = self.pieces.get_piece_size()
         names = map(self.pieces.id_to_piece, range(n))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-        self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
+        self.b_sizes = list(map(len, self.b_bytes))
         self._forget()
 
     def _forget(self) -> None:
@@ -78,27 +81,43 @@ class Aligner:
         self.groups: list[str | None] = []
         self.a_counts: list[int] = []
         self.b_counts: list[int] = []
-        self.links: list[np.ndarray] = []
-
-    def _learn(self, word: str) -> int:
-        """Tokenizes one word, which begins with a space; ``groups`` gets None if the tokens aren't its bytes."""
-        a = np.array(self.bytes_tokenizer.encode_ordinary(word), np.int64)
-        b = np.array(self.pieces.encode(word[1:]), np.int64)
-        if word == " ":  # the library gives no tokens for an empty text, yet a space within one is a token
-            b = np.array([self.pieces.piece_to_id("▁")], np.int64)
-        groups, links = None, np.zeros(0, np.int64)
-        if b"".join(map(self.b_bytes.__getitem__, b.tolist())) == word.encode():
-            _, in_a, in_b = np.intersect1d(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), True, True)
-            links = b[in_b] << 32 | a[in_a]
-            parts = zip(np.split(a, in_a[:-1] + 1), np.split(b, in_b[:-1] + 1), strict=True)
-            groups = ";".join(",".join(map(str, x.tolist())) + "|" + ",".join(map(str, y.tolist())) for x, y in parts)
-        self.known[word] = len(self.groups)
-        self.groups.append(groups)
-        self.a_counts.append(len(a))
-        self.b_counts.append(len(b))
-        self.links.append(links)
-        self.held += 500 + 4 * len(word) + len(groups or "") + 8 * len(links)
-        return self.known[word]
+        self.links, self.ends = array("q"), array("q", [0])
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenizes words, which begin with a space; ``groups`` gets None where the tokens aren't a word's bytes."""
+        for word, b in zip(words, self.pieces.encode([w[1:] for w in words], num_threads=1), strict=True):
+            a = self.bytes_tokenizer.encode_ordinary(word)
+            if word == " ":  # the library gives no tokens for an empty text, yet a space within one is a token
+                b = [self.pieces.piece_to_id("▁")]
+            groups = None
+            if b"".join([self.b_bytes[i] for i in b]) == word.encode():
+                groups = self._link(a, b)
+            self.known[word] = len(self.groups)
+            self.groups.append(groups)
+            self.a_counts.append(len(a))
+            self.b_counts.append(len(b))
+            self.ends.append(len(self.links))
+            self.held += 300 + len(word) + len(groups or "")
+
+    def _link(self, a: list[int], b: list[int]) -> str:
+        """The groups of one word as text; adds its links."""
+        groups, i, j, from_i, from_j = [], 0, 0, 0, 0
+        x, y = self.a_sizes[a[0]], self.b_sizes[b[0]]
+        while True:
+            if x < y:
+                i += 1
+                x += self.a_sizes[a[i]]
+            elif y < x:
+                j += 1
+                y += self.b_sizes[b[j]]
+            else:
+                self.links.append(b[j] << 32 | a[i])
+                i, j = i + 1, j + 1
+                groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
+                if i == len(a):
+                    return ";".join(groups)
+                from_i, from_j = i, j
+                x, y = x + self.a_sizes[a[i]], y + self.b_sizes[b[j]]
 
     def align(self, texts: list[str | None]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
         """Per text its counts and the digest of its groups; all links end to end, and the texts' offsets.
@@ -109,7 +128,9 @@ class Aligner:
             self._forget()
         rows, words, sizes = [], [], []
         for text in texts:
-            own = list(map(self._place, cut(text))) if text else []
+            parts = cut(text) if text else []
+            self._learn([w for w in dict.fromkeys(parts) if w not in self.known])
+            own = list(map(self.known.__getitem__, parts))
             groups = list(map(self.groups.__getitem__, own))
             if not own or None in groups:
                 rows.append((0, 0, 0, ""))
@@ -120,19 +141,13 @@ class Aligner:
             rows.append((*counts, joined.count("|"), hashlib.sha256(joined.encode()).hexdigest()))
             words += own
             sizes.append(len(own))
-        found, used = np.unique(np.array(words, np.int64), return_inverse=True)
-        parts = [self.links[i] for i in found.tolist()]
-        flat, at = take_rows(np.concatenate([np.zeros(0, np.int64), *parts]), offsets_of(np.array(list(map(len, parts)), np.int64)), used)
+        flat, at = take_rows(np.array(self.links, np.int64), np.array(self.ends, np.int64), np.array(words, np.int64))
         return rows, flat, at[offsets_of(np.array(sizes, np.int64))]
 
-    def _place(self, word: str) -> int:
-        at = self.known.get(word)
-        return self._learn(word) if at is None else at
-
 
 def cut(text: str) -> list[str]:
     """A space and the text, cut before spaces where neither tokenizer has a token across."""
-    if SPACES_MEET.search(text) or text[0] == " ":
+    if text[0] == " " or (SPACES.search(text) and SPACES_MEET.search(text)):
         return CUT.split(" " + text)
     return [" " + word for word in text.split(" ")]
 

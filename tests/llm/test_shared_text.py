@@ -128,7 +128,7 @@ def test_alignment_equals_the_libraries(spark):
 
 def test_alignment_keeps_its_memory_bounded(monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
-    monkeypatch.setattr(alignment, "MEMORY_BYTES", 10_000)
+    monkeypatch.setattr(alignment, "MEMORY_BYTES", 8_000)
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as spec, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
         tokens = alignment.Aligner(spec.read(), model.read())
     first = tokens.align(["some words"])[0]
