@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from obsflow.llm import chat_windows, main_text, top_vectors
@@ -69,6 +71,34 @@ def test_main_text_keeps_an_article_split_over_several_elements():
     assert main_text.main_text(html) == "Title Short lead." + " A sentence of the article, with commas, and more." * 8 + " A quote. The end."
 
 
+def test_main_text_leaves_out_long_parts_beside_a_short_article():
+    long = "<p>Somebody else says, well, a lot about something else.</p>" * 20
+    for article in ("<article><p>Short article.</p></article>", "<main><p>Short article.</p></main>", "<div><p>Short article.</p></div>"):
+        for part in ("<form>{}</form>", "<div class='sidebar'>{}</div>", "<div id='comments'>{}</div>", "<ol class='comment-list'><li><article class='comment'>{}</article></ol>"):
+            assert main_text.main_text(f"<body>{article}{part.format(long)}</body>") == "Short article.", (article, part)
+
+
+def test_main_text_drops_no_part_of_the_article():
+    long, text = "<p>A sentence of the article, with commas, and more.</p>" * 8, " ".join(["A sentence of the article, with commas, and more."] * 8)
+    pages = {
+        f"<article><header><h1>Title</h1><nav>Menu</nav>By us</header>{long}</article>": f"Title {text}",
+        f"<div>Bare text, <b>bold</b> too.<div>{long}</div>An end.</div><footer>Foot</footer>": f"Bare text, bold too. {text} An end.",
+        f"<div><section><div>{long}</div></section><section><div>{long}</div></section></div>": f"{text} {text}",
+        f"<article>{long}<p class='share-price'>It cost 5.</p><section id='related-work'><p>Others did so.</p></section><div class='share-buttons'>Send</div></article>": f"{text} It cost 5. Others did so.",
+        f"<form><article>{long}</article></form><p>Legal words.</p>": text,
+    }
+    for html, expected in pages.items():
+        assert main_text.main_text(f"<html><body>{html}</body></html>") == expected
+
+
+def test_main_text_of_deeply_nested_pages_takes_linear_time():
+    for tag in ("div", "b", "section"):
+        n = 50_000
+        began = time.process_time()
+        assert main_text.main_text(f"<{tag}>word</i>" * n).split() == (["word" * n] if tag == "b" else ["word"] * n)
+        assert time.process_time() - began < 20
+
+
 def test_components_of_paths_stars_and_loops(spark, work):
     edges = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 120)] + [(7, 7), (201, 200), (200, 201)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), f"{work}/c").collect()}
