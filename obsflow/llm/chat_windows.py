@@ -36,9 +36,10 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Tokens are
     estimated as a third of a turn's bytes.  A window holds its new turns,
-    before them up to ``history`` tokens of earlier ones, and the system turn;
-    it stays within ``budget`` unless a single turn is longer than half of what
-    the budget leaves.  ``fresh_from`` is where the new turns begin in
+    before them up to ``history`` tokens of earlier ones, and the system turn.
+    Before an answer the turn that it answers is always repeated, however long.
+    A window stays within ``budget`` unless such a turn takes more than half of
+    it, or a new turn more than half of what the others leave.  ``fresh_from`` is where the new turns begin in
     ``text``, and ``loss`` lists start and length of each target, both in code
     points from 0.
 
@@ -51,20 +52,25 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     turns = turns.withColumn("tokens", F.ceil((F.octet_length("text") + F.octet_length("role")) / 3 + 4))
     conv = Window.partitionBy("conv_id")
     ordered = conv.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = F.lead("role").over(conv.orderBy("turn", "role", "text")) == "assistant"
     system = F.when(F.col("role") == "system", F.struct("turn", "text", "tokens"))
-    rows = turns.select("*", F.sum("tokens").over(ordered).alias("end"), F.row_number().over(conv.orderBy("turn", "role", "text")).alias("place"))
-    heads = turns.groupBy("conv_id").agg(F.min(system).alias("system"), F.max("tokens").alias("longest"))
-    room = F.greatest(F.lit(budget - history) - F.coalesce("system.tokens", F.lit(0)), F.lit(1))
+    rows = turns.select("*", F.sum("tokens").over(ordered).alias("end"), F.row_number().over(conv.orderBy("turn", "role", "text")).alias("place"), answered.alias("answered"))
+    question = F.max(F.when(F.col("answered") & (F.col("role") != "system"), F.col("tokens")))
+    heads = rows.groupBy("conv_id").agg(F.min(system).alias("system"), F.max("tokens").alias("longest"), question.alias("question"))
+    repeats = F.greatest(F.lit(history), F.least(F.col("question"), F.lit(budget // 2)))
+    room = F.greatest(F.lit(budget) - repeats - F.coalesce("system.tokens", F.lit(0)), F.lit(1))
     heads = heads.select("conv_id", "system", F.greatest(room - F.col("longest"), F.ceil(room / 2)).alias("stride"))
     rows = rows.join(heads.select(F.col("conv_id").alias("c"), "stride"), F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
     rows = rows.withColumn("window", F.floor((F.col("end") - F.col("tokens")) / F.col("stride")))
 
-    # Turns that the next window repeats: the last of each window, as far as the history reaches.
+    # Turns that the next window repeats: the last of each window, as far as the history reaches,
+    # and the very last one if an answer follows.
     own = Window.partitionBy("conv_id", "window")
     rows = rows.withColumn("close", F.max("end").over(own)).withColumn("first", F.min("place").over(own))
     starts = rows.where("place = first").select("conv_id", "window", "place")
     following = starts.select("conv_id", F.lag("window").over(conv.orderBy("window")).alias("window"), F.col("window").alias("next")).where("window IS NOT NULL")
-    tail = rows.where((F.col("close") - F.col("end") + F.col("tokens") <= history) & (F.col("role") != "system"))
+    asked = (F.col("close") == F.col("end")) & F.col("answered")
+    tail = rows.where(((F.col("close") - F.col("end") + F.col("tokens") <= history) | asked) & (F.col("role") != "system"))
     tail, following = tail.alias("t"), following.alias("f")
     repeated = tail.join(following, F.col("t.conv_id").eqNullSafe(F.col("f.conv_id")) & (F.col("t.window") == F.col("f.window")))
     repeated = repeated.select("t.conv_id", F.col("f.next").alias("window"), "t.place", "t.role", "t.text", F.lit(False).alias("fresh"))

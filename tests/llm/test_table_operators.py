@@ -42,6 +42,17 @@ def test_chat_windows_read_back(spark):
     assert chat_windows.format_windows(df.limit(0)).count() == 0
 
 
+def test_an_answer_never_stands_without_its_question(spark):
+    # Invented turns; every question is longer than the history.
+    turns = [(1, i, "assistant" if i % 2 else "user", f"{i} " + "why " * (5 if i % 2 else 150)) for i in range(40)]
+    windows = chat_windows.format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=600, history=60).collect()
+    assert len(windows) > 5
+    for w in windows:
+        assert all(w.text[: target.start].split(chat_windows.BEGIN)[-2].startswith("user\n") for target in w.loss)
+        assert len(w.text) / 3 <= 600
+    assert sum(len(w.loss) for w in windows) == 20
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     html = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies, many, many.</div>
