@@ -149,8 +149,9 @@ def scan(docs: DataFrame, model: FormatModel) -> DataFrame:
 
     Null and empty texts have none.  Repeated rows are scanned alike, other
     columns pass through, and an empty table gives no rows.  The input's text
-    column is ``text``; it must have no column ``secrets``.
+    column is ``text``; a column ``secrets`` is replaced.
     """
+    docs = docs.drop("secrets")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = "array<struct<kind:string,start:int,end:int>>"
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

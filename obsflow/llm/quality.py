@@ -18,6 +18,8 @@ from obsflow.sources.tables import read_table
 SPACE = r"[\x20\x09-\x0D]+"
 SAMPLE_ROWS = 2000
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "line_chars", "dup_line_chars", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+
 # Rules beyond the base measures; true rejects.  The measures are columns, the text is ``text``.
 # Repeated lines count by their length, as one short line said twice does no harm.
 RULES = {
@@ -33,8 +35,8 @@ def measured(docs: DataFrame) -> DataFrame:
     """The rows with the base measures of their ``text`` as further columns.
 
     Repeated 3-word windows are found by sorting their hashes, each with its
-    position in the low bits; equal neighbours are then compared by the full 64
-    bits.  A generator emits the measures, so that later filters on them use
+    position in as many low bits as the text needs; equal neighbours are then
+    compared by the full 64 bits.  A generator emits the measures, so that later filters on them use
     the values instead of computing them again.
     """
     text = F.coalesce("text", F.lit(""))
@@ -43,14 +45,16 @@ def measured(docs: DataFrame) -> DataFrame:
     steps = docs.select("*", F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACE)).alias("_words"))
     steps = steps.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: F.btrim(line, space) != ""))
     at = F.when(F.size("_words") < 3, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.size("_words") - 3))
+    # All bits that a position may have: 2^k - 1 for a k-bit number of words.
+    steps = steps.withColumn("_places", F.expr("shiftleft(1L, length(bin(size(_words)))) - 1"))
     steps = steps.withColumn("_grams", F.transform(at, lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))))
-    steps = steps.withColumn("_sorted", F.sort_array(F.transform("_grams", lambda x, i: x.bitwiseAND(F.lit(-(1 << 24))).bitwiseOR(i.cast("long")))))
+    steps = steps.withColumn("_sorted", F.sort_array(F.transform("_grams", lambda x, i: x.bitwiseAND(F.bitwise_not("_places")).bitwiseOR(i.cast("long")))))
 
     def place(x: Column) -> Column:
-        return x.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+        return x.bitwiseAND(F.col("_places")).cast("int")
 
     def same(x: Column, y: Column) -> Column:
-        close = F.shiftright(x, 24) == F.shiftright(y, 24)
+        close = x.bitwiseXOR(y).between(F.lit(0), F.col("_places"))
         return F.coalesce(close & (F.get("_grams", place(x)) == F.get("_grams", place(y))), F.lit(False))
 
     found = F.filter("_sorted", lambda x, i: same(x, F.get("_sorted", i - 1)) | same(x, F.get("_sorted", i + 1)))
@@ -64,13 +68,16 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"),
     )
-    rows = steps.select(*docs.columns, F.inline(F.array(measures)))
+    rows = steps.select(*[c for c in docs.columns if c.lower() not in MEASURES], F.inline(F.array(measures)))
     return rows.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
 
 def rule_order(rows: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejected rows per second, measured on at most ``sample_rows`` rows."""
-    sample = rows.limit(sample_rows).cache()
+    """Rule names by rejected rows per second, measured on at most ``sample_rows`` rows.
+
+    One task reads the first partitions in turn and stops when it has enough.
+    """
+    sample = rows.coalesce(1).limit(sample_rows).cache()
     sample.count()
 
     def measure(rule: str) -> tuple[int, float]:
@@ -89,7 +96,7 @@ def judge(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     ``kept`` is false where the base measures fail or any rule rejects.  Empty
     and null texts fail; repeated rows are judged alike; an empty table gives no
-    rows.  Columns of the input named like a measure must be renamed before.
+    rows.  Measures take the place of input columns with their names.
     """
     rows = measured(docs.withColumn("text", F.coalesce("text", F.lit(""))))
     kept = F.when(F.col("base_failed"), False)
