@@ -104,18 +104,24 @@ def with_record_type(messages: DataFrame) -> DataFrame:
     return messages.withColumn("record_type", record_type(F.col("attributes")))
 
 
+# Folders of the landing table are named by record type.  The type is stored in the
+# files too, as a folder can't tell an empty type from a missing one.
+TYPE_FOLDER = "landed_type"
+
+
+def with_type_folder(messages: DataFrame) -> DataFrame:
+    """Messages as a landing table stores them, partitioned by ``TYPE_FOLDER``."""
+    typed = with_record_type(messages.select(*ENVELOPE_COLUMNS))
+    return typed.withColumn(TYPE_FOLDER, F.col("record_type"))
+
+
 def land_messages(messages: DataFrame, path: str) -> None:
     """Append messages, untransformed, to a landing table at ``path``.
 
-    The table is partitioned by ``record_type`` so that scans of one type
-    skip the files of the others.  Files are only added, never rewritten.
+    Each file holds one record type, so scans of one type skip the others by
+    folder or by the files' statistics.  Files are only added, never rewritten.
     """
-    (
-        with_record_type(messages.select(*ENVELOPE_COLUMNS))
-        .write.mode("append")
-        .partitionBy("record_type")
-        .parquet(path)
-    )
+    with_type_folder(messages).write.mode("append").partitionBy(TYPE_FOLDER).parquet(path)
 
 
 LANDED = T.StructType(ENVELOPE.fields + [T.StructField("record_type", T.StringType())])
@@ -123,4 +129,4 @@ LANDED = T.StructType(ENVELOPE.fields + [T.StructField("record_type", T.StringTy
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing table written by :func:`land_messages`, types kept."""
-    return spark.read.schema(LANDED).parquet(path)
+    return spark.read.schema(LANDED).parquet(path).drop(TYPE_FOLDER)

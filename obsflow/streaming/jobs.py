@@ -91,7 +91,7 @@ def decode_quarantine_handler(typed_path: str, quarantine_path: str):
             readable = m.where(F.col("reason").isNull()).drop("reason")
             typed = typed_measurements(decode(readable, MEASUREMENT))
             typed.write.mode("overwrite").parquet(sinks.per_batch_folder(typed_path, batch_id))
-            bad = m.where(F.col("reason").isNotNull())
+            bad = m.where(F.col("reason").isNotNull()).withColumn("record_type", F.lit(MEASUREMENT))
             bad.write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine_path, batch_id))
         finally:
             m.unpersist()

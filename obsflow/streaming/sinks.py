@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.operators.keyed import VERSION_ORDER, latest_per_key, load_time, newer_than, stamp
 from obsflow.sources import tables
-from obsflow.sources.messages import ENVELOPE, record_type
+from obsflow.sources.messages import ENVELOPE, TYPE_FOLDER, record_type, with_type_folder
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,13 +51,13 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
 
 
 def land_stream(stream: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append the message stream to a landing table, partitioned by record type.
+    """Append the message stream to a landing table with a folder per record type.
 
     The file sink only adds files and records each batch in its commit log,
     so a restart neither loses nor repeats rows.
     """
-    landed = stream.withColumn("record_type", record_type(F.col("attributes")))
-    writer = landed.writeStream.format("parquet").option("path", path).partitionBy("record_type").outputMode("append")
+    landed = with_type_folder(stream)
+    writer = landed.writeStream.format("parquet").option("path", path).partitionBy(TYPE_FOLDER).outputMode("append")
     return _run(writer, checkpoint, once)
 
 

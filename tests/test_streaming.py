@@ -14,6 +14,7 @@ from obsflow.operators.keyed import latest_per_key
 from obsflow.plans import models
 from obsflow.plans.warehouse import FACT_TABLE, STATION_TABLE
 from obsflow.sources import tables
+from obsflow.sources.messages import ENVELOPE, land_messages, read_landed
 from obsflow.streaming import jobs as streams
 from support import assert_same, data_dir
 
@@ -65,6 +66,16 @@ def test_land_stream_keeps_every_row_once(spark, work, root):
     assert _rows(out, ["message_id", "record_type"]) == want_types
 
 
+def test_landing_tells_empty_record_types_from_missing_ones(spark, work):
+    attributes = ['{"record_type":""}', "{}", None, '{"record_type":"station"}', '{"record_type":" "}']
+    rows = spark.createDataFrame([(None, str(i), None, None, a) for i, a in enumerate(attributes)], ENVELOPE)
+    rows.write.parquet(f"{work}/source")
+    land_messages(rows, f"{work}/batch")
+    for landed in (streams.land(spark, f"{work}/source", work), read_landed(spark, f"{work}/batch")):
+        assert {r.message_id: r.record_type for r in landed.collect()} == {"0": "", "1": None, "2": None, "3": "station", "4": " "}
+        assert landed.where("record_type = 'station'").count() == 1
+
+
 def test_dedup_stream_lands_each_id_once(spark, work, root):
     out = _run_in_two_goes(lambda src: streams.dedup(spark, src, work, max_files_per_trigger=1), work, root)
     batch = _batch_messages(spark, root)
@@ -87,7 +98,7 @@ def test_decode_quarantine_stream(spark, work, root):
     assert _rows(out, want.columns) == _rows(want, want.columns)
     bad = spark.read.parquet(os.path.join(work, "quarantine"))
     want_bad = quality.payload_quarantine(decode.route(msgs, "measurement"))
-    assert _rows(bad, ["message_id", "reason"]) == _rows(want_bad, ["message_id", "reason"])
+    assert _rows(bad, want_bad.columns) == _rows(want_bad, want_bad.columns)
 
 
 def _assert_merged_stations(spark, root, out):
