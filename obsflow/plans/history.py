@@ -1,6 +1,6 @@
 """Jobs that look back on how stations and readings were published.
 
-Both read every published version, not only the newest that the models keep.
+They read every published version, not only the newest that the models keep.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from obsflow.operators.analysis import not_null
 from obsflow.operators.decode import decode_stations
 from obsflow.plans import models
 from obsflow.plans.landing import messages
-from obsflow.plans.sqlparts import DECODE_MEASUREMENTS_CTE, DECODE_STATIONS_CTE
+from obsflow.plans.sqlparts import DECODE_MEASUREMENTS_CTE, DECODE_STATIONS_CTE, MODELS_CTE
 from obsflow.plans.warehouse import utc_wall_time
+from obsflow.sources import tables
 
 PLACE = ["elevation", "latitude", "longitude"]
 
@@ -81,3 +82,66 @@ first AS (
 SELECT station_id, measurement_type_id, count(*) AS readings, count(*) FILTER (WHERE days > 7) AS late_readings,
        CAST(max(days) AS INTEGER) AS max_latency_days
 FROM first GROUP BY station_id, measurement_type_id HAVING count(*) FILTER (WHERE days > 7) > 0"""
+
+
+DETAILS = ["name", *PLACE]
+
+
+def station_spells(msgs: DataFrame) -> DataFrame:
+    """The history of each station: one row per spell in which its details stay the same.
+
+    A version applies from the UTC date of its publication, the newest of a day
+    for the whole day; the first one applies to all earlier days too.
+    ``valid_from`` is the first day of the spell (NULL: since ever), ``valid_to``
+    the first day after it (NULL: still).
+    """
+    rows = decode_stations(msgs).where("id IS NOT NULL").withColumn("day", F.to_date(utc_wall_time(F.col("publish_time"))))
+    details, version = F.struct(*DETAILS), F.struct("publish_time", "message_id")
+    days = rows.groupBy("id", "day").agg(F.min_by(details, version).alias("first"), F.max_by(details, version).alias("last"))
+    start = F.struct(F.lit(None).cast("date").alias("valid_from"), F.col("first").alias("d"))
+    own = F.struct(F.col("day").alias("valid_from"), F.col("last").alias("d"))
+    order = Window.partitionBy("id").orderBy("day")
+    steps = days.withColumn("n", F.row_number().over(order)).select(
+        "id", F.inline(F.when(F.col("n") == 1, F.array(start, own)).otherwise(F.array(own))))
+    order = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
+    changed = steps.withColumn("before", F.lag("d").over(order)).where("valid_from IS NULL OR NOT before <=> d")
+    return changed.select("id", "d.*", "valid_from", F.lead("valid_from").over(order).alias("valid_to"))
+
+
+def historical_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """The temperature mart with the station details that applied on each reading's date.
+
+    The station history is stored.  It has a row only where details changed, so a
+    reading meets few spells of its station.
+    """
+    msgs = messages(spark, root)
+    path = f"{tables.new_work_dir(spark, 'historical_temperature')}/station_history"
+    tables.replace_table(station_spells(msgs), path)
+    spells = spark.read.parquet(path)
+    facts = models.latest_readings(msgs).where(F.col("measurement_type_id").isin(models.TEMPERATURE_TYPES) & not_null(*models.FACT_KEYS))
+    day = F.col("measurement_date")
+    applies = (F.col("valid_from").isNull() | (day >= F.col("valid_from"))) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    return facts.join(spells, (F.col("station_id") == F.col("id")) & applies).select(
+        "station_id", F.col("name").alias("station_name"), F.col("elevation").alias("station_elevation_meters"),
+        F.col("latitude").alias("station_latitude"), F.col("longitude").alias("station_longitude"),
+        "measurement_type_id", "measurement_date", F.col("measurement").alias("measurement_celsius"))
+
+
+HISTORICAL_TEMPERATURE_SQL = f"""WITH {MODELS_CTE},
+versions AS (
+  SELECT DISTINCT id, message_id, publish_time, name, elevation, latitude, longitude,
+         CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM stations WHERE id IS NOT NULL
+),
+matched AS (
+  SELECT m.station_id, m.measurement_type_id, m.measurement_date, m.measurement, v.*,
+         v.day <= m.measurement_date AS published,
+         row_number() OVER (PARTITION BY m.message_id ORDER BY v.day <= m.measurement_date DESC,
+           CASE WHEN v.day <= m.measurement_date THEN -epoch_us(v.publish_time) ELSE epoch_us(v.publish_time) END,
+           CASE WHEN v.day <= m.measurement_date THEN v.message_id END DESC, v.message_id) AS n
+  FROM measurement_day m JOIN versions v ON m.station_id = v.id
+  WHERE m.measurement_type_id IN ('TMIN', 'TMAX') AND m.measurement_date IS NOT NULL
+)
+SELECT station_id, name AS station_name, elevation AS station_elevation_meters, latitude AS station_latitude,
+       longitude AS station_longitude, measurement_type_id, measurement_date, measurement AS measurement_celsius
+FROM matched WHERE n = 1"""

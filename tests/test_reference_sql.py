@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from obsflow.plans import backfill, fetching, history, landing, marts, starter, strict, warehouse
+from obsflow.plans import backfill, compaction, estimates, fetching, history, landing, marts, screening, starter, station_keys, strict, warehouse
 from obsflow.plans.landing import messages
 from support import assert_same, data_dir
 
@@ -27,6 +27,11 @@ CASES = [
     (landing.station_changes, landing.STATION_CHANGES_SQL),
     (history.station_relocations, history.STATION_RELOCATIONS_SQL),
     (history.late_readings, history.LATE_READINGS_SQL),
+    (compaction.compact_landing, compaction.COMPACT_LANDING_SQL),
+    (station_keys.surrogate_station_keys, station_keys.SURROGATE_STATION_KEYS_SQL),
+    (history.historical_temperature, history.HISTORICAL_TEMPERATURE_SQL),
+    (screening.screen_readings, screening.SCREEN_READINGS_SQL),
+    (estimates.fill_temperature_gaps, estimates.FILL_TEMPERATURE_GAPS_SQL),
     (strict.strict_refresh, strict.STRICT_REFRESH_SQL),
     (starter.starter_example, starter.STARTER_EXAMPLE_SQL),
     (marts.temperature_by_station, marts.TEMPERATURE_BY_STATION_SQL),
