@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["weather_messages", "fetch_requests", "api_pages", "stored_stations", "stored_measurements",
-          "ingest_runs", "starter_rows", "events", "customer"]
+          "ingest_runs", "api_records", "api_faults", "starter_rows", "events", "customer"]
 
 
 def data_dir(scale: str) -> str:

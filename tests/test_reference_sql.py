@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from obsflow.plans import backfill, compaction, estimates, fetching, history, landing, marts, screening, starter, station_keys, strict, warehouse
+from obsflow.plans import backfill, catchup, compaction, estimates, fetching, history, landing, marts, screening, starter, station_keys, strict, warehouse
 from obsflow.plans.landing import messages
 from support import assert_same, data_dir
 
@@ -27,6 +27,8 @@ CASES = [
     (landing.station_changes, landing.STATION_CHANGES_SQL),
     (history.station_relocations, history.STATION_RELOCATIONS_SQL),
     (history.late_readings, history.LATE_READINGS_SQL),
+    (catchup.reconcile_with_api, catchup.RECONCILE_WITH_API_SQL),
+    (catchup.backfill_history, catchup.BACKFILL_HISTORY_SQL),
     (compaction.compact_landing, compaction.COMPACT_LANDING_SQL),
     (station_keys.surrogate_station_keys, station_keys.SURROGATE_STATION_KEYS_SQL),
     (history.historical_temperature, history.HISTORICAL_TEMPERATURE_SQL),
