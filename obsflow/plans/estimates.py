@@ -20,8 +20,9 @@ from obsflow.sources import tables
 EARTH_KM = 6371.0
 CELSIUS_PER_METER = 0.0065
 DONORS = 5
-# Edges of the search cells, as a share of the earth's radius: 32 km, 250 km, 2000 km, then everything.
-CELL_EDGES = [0.005, 0.04, 0.32, None]
+# The earth lies in a cube of this edge, in units of its radius.  Every level halves the cells; those of the last are 15 m wide.
+CUBE = 2.5
+LEVELS = 20
 
 VALUE = ["station_id", "measurement_date", "measurement_type_id"]
 
@@ -33,55 +34,88 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _cells(edge: float | None, reach: int) -> Column:
-    """Cells of a cubic grid around the earth: a station's own and those up to ``reach`` beside it."""
-    if edge is None:
-        return F.array(F.struct(*[F.lit(0).cast("bigint").alias(c) for c in "xyz"]))
+def _place() -> dict[str, Column]:
+    """Where a station stands, in earth radii from the earth's centre."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    steps = F.array(*[F.struct(*[F.lit(s).alias(c) for c, s in zip("xyz", (i, j, k))])
-                      for i in range(-reach, reach + 1) for j in range(-reach, reach + 1) for k in range(-reach, reach + 1)])
-    return F.transform(steps, lambda s: F.struct(*[(F.floor(p / edge) + s[c]).alias(c) for c, p in place.items()]))
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+
+
+def _index(place: Column, level: Column) -> Column:
+    return F.floor((place + CUBE / 2) * (F.pow(F.lit(2.0), level) / CUBE))
+
+
+def _cell(level: Column) -> Column:
+    """A station's own cell in the cubic grid of ``level``."""
+    return F.struct(level.alias("level"), *[_index(p, level).alias(c) for c, p in _place().items()])
+
+
+def _with_near_cells(df: DataFrame) -> DataFrame:
+    """Each row once for every cell of its ``level`` that lies ``within`` so many km along each axis."""
+    level, reach = F.col("level"), F.when(F.col("level") > 0, F.col("within") / EARTH_KM).otherwise(F.lit(0.0))
+    near = df
+    for c, p in _place().items():
+        near = near.select("*", F.explode(F.sequence(_index(p - reach, level), _index(p + reach, level))).alias(c))
+    return near.withColumn("cell", F.struct("level", *_place())).drop(*_place())
+
+
+def _with_cells(reported: DataFrame, levels: list[int]) -> DataFrame:
+    """Reported values once for each of the grid's ``levels``."""
+    level = F.explode(F.array(*[F.lit(n) for n in levels])).alias("_level")
+    return reported.select("*", level).withColumn("cell", _cell(F.col("_level"))).drop("_level")
+
+
+def _pairs(near: DataFrame, given: DataFrame, columns: list[str]) -> DataFrame:
+    """Missing and reported values of the same cell, date and type, with their distance; none with itself."""
+    same = [F.col(f"m.{c}") == F.col(f"d.{c}") for c in ("cell", "measurement_date", "measurement_type_id")]
+    # A value meets many donors, so its rows are dealt to all tasks, however small they are before.
+    tasks = int(near.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = near.repartition(tasks, "cell", "measurement_date", "measurement_type_id")
+    return near.alias("m").join(given.alias("d"), [*same, F.col("m.station_id") != F.col("d.station_id")]).select(
+        *[f"m.{c}" for c in columns], F.col("d.station_id").alias("donor_id"),
+        distance_km(*[F.col(c) for c in ("m.latitude", "m.longitude", "d.latitude", "d.longitude")]).alias("km"),
+        (F.col("d.measurement") - F.lit(CELSIUS_PER_METER) * (F.col("m.elevation") - F.col("d.elevation"))).alias("corrected"))
 
 
 def nearest_donors(missing: DataFrame, reported: DataFrame, path: str, donors: int = DONORS) -> DataFrame:
     """The ``donors`` nearest reported values of the same date and type for each missing one.
 
-    Both tables hold ``VALUE``, ``latitude``, ``longitude`` and ``elevation``.  The
-    search begins in small cells: whoever finds enough donors within one edge has
-    the nearest ones, as all stations that close lie in the cells around.  The
-    others go on with larger cells, so stations are compared with their
-    neighbourhood and not with all others.  Results are exact.
+    Both tables hold ``VALUE``, ``latitude``, ``longitude`` and ``elevation``.  Each
+    missing value is first compared with the smallest cell around it that holds
+    enough donors.  The farthest of the nearest ones there bounds the search, which
+    then covers the cells within that distance.  So the pairs per value don't grow
+    with the number of stations, however close they stand.  Results are exact.
     """
     spark = missing.sparkSession
-    found: list[DataFrame] = []
-    for step, edge in enumerate(CELL_EDGES):
-        near = missing.withColumn("cell", F.explode(_cells(edge, 1))).alias("m")
-        given = reported.withColumn("cell", F.explode(_cells(edge, 0))).alias("d")
-        same = [F.col(f"m.{c}") == F.col(f"d.{c}") for c in ("cell", "measurement_date", "measurement_type_id")]
-        pairs = near.join(given, [*same, F.col("m.station_id") != F.col("d.station_id")]).select(
-            *[f"m.{c}" for c in missing.columns], F.col("d.station_id").alias("donor_id"),
-            distance_km(*[F.col(c) for c in ("m.latitude", "m.longitude", "d.latitude", "d.longitude")]).alias("km"),
-            (F.col("d.measurement") - F.lit(CELSIUS_PER_METER) * (F.col("m.elevation") - F.col("d.elevation"))).alias("corrected"))
-        rank = F.row_number().over(Window.partitionBy(*VALUE).orderBy("km", "donor_id"))
-        best = pairs.withColumn("rank", rank).where(F.col("rank") <= donors)
-        if edge is None:
-            return _union([*found, best])
-        # A chord of one edge spans at least edge * radius along the surface.
-        best = best.withColumn("sure", F.count_if(F.col("km") < edge * EARTH_KM * (1 - 1e-9)).over(Window.partitionBy(*VALUE)) == donors)
-        tables.replace_table(best.where("sure").drop("sure"), f"{path}/{step}")
-        found.append(spark.read.parquet(f"{path}/{step}"))
-        missing = missing.join(found[-1].select(*VALUE).distinct(), VALUE, "left_anti")
-        if missing.isEmpty():
-            break
-    return _union(found)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    return whole
+    columns = missing.columns
+    # Of donors at one place all are equally far, so the least ids are the nearest; one may be the station itself.
+    place = Window.partitionBy("measurement_date", "measurement_type_id", "latitude", "longitude").orderBy("station_id")
+    tables.replace_table(reported.withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= donors + 1).drop("_n"), f"{path}/reported")
+    reported = spark.read.parquet(f"{path}/reported")
+
+    key = ["cell", "measurement_date", "measurement_type_id"]
+    every = list(range(LEVELS + 1))
+    filled = _with_cells(reported, every).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > donors) | (F.col("cell.level") == 0))
+    own = _with_cells(missing, every).join(filled.select(*key), key).groupBy(*columns).agg(F.max("cell.level").alias("level"))
+    tables.replace_table(own, f"{path}/levels")
+    own = spark.read.parquet(f"{path}/levels")
+
+    def rank() -> Column:
+        return F.row_number().over(Window.partitionBy(*VALUE).orderBy("km", "donor_id"))
+
+    def used(df: DataFrame) -> list[int]:
+        return sorted(r[0] for r in df.select("level").distinct().collect()) or [0]
+
+    first = _pairs(own.withColumn("cell", _cell(F.col("level"))), _with_cells(reported, used(own)), columns)
+    enough = F.count(F.lit(1)) == donors
+    bound = first.withColumn("rank", rank()).where(F.col("rank") <= donors).groupBy(*columns).agg(
+        F.when(enough, F.max("km") * (1 + 1e-9) + 1e-6).otherwise(F.lit(4 * EARTH_KM)).alias("within"))
+    # Cells at least twice as wide as the distance, so that few reach into it.
+    level = F.floor(F.log2(F.lit(CUBE * EARTH_KM / 2) / F.col("within"))).cast("int")
+    tables.replace_table(bound.withColumn("level", F.greatest(F.lit(0), F.least(F.lit(LEVELS), level))), f"{path}/bounds")
+    bound = spark.read.parquet(f"{path}/bounds")
+
+    pairs = _pairs(_with_near_cells(bound), _with_cells(reported, used(bound)), [*columns, "within"]).where("km <= within").drop("within")
+    return pairs.withColumn("rank", rank()).where(F.col("rank") <= donors)
 
 
 def fill_temperature_gaps(spark: SparkSession, root: str, as_of: _dt.date = backfill.AS_OF,

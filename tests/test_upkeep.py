@@ -67,3 +67,14 @@ def test_donors_are_the_nearest_near_and_far(spark, work):
         distances = sorted(km(own, s) for s in stations if s is not own)
         assert sorted(km(own, s) for s in stations if s[0] in row.ids) == distances[:5]
     assert found.count() == len(stations)
+
+
+def test_the_search_for_donors_stays_close_among_many_stations(spark, work):
+    # Made-up stations about 100 m apart; all but the first 20 report.
+    rows = [(f"S{i:03}", datetime.date(2023, 3, 5), "TMIN", 40 + i // 20 * 0.001, -105 + i % 20 * 0.001, 0.0, 1.0) for i in range(400)]
+    table = spark.createDataFrame(rows, "station_id string, measurement_date date, measurement_type_id string, "
+                                  "latitude double, longitude double, elevation double, measurement double")
+    missing = table.where("station_id < 'S020'").drop("measurement")
+    found = nearest_donors(missing, table.where("station_id >= 'S020'"), f"{work}/donors")
+    assert found.count() == 100
+    assert spark.read.parquet(f"{work}/donors/bounds").agg(F.max("within")).first()[0] < 2
