@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsflow.operators.keyed import latest_per_key
 from obsflow.plans import models
 from obsflow.plans.landing import messages
 from obsflow.plans.sqlparts import MODELS_CTE
@@ -45,12 +46,18 @@ def load_stations(stations: DataFrame, msgs: DataFrame, load: _dt.date, path: st
 
     ``stations`` is the table before the load and ``msgs`` what it reads.
     """
-    seen = models.latest_stations(msgs).unionByName(
-        models.typed_readings(msgs).select(F.col("station_id").alias("id")).distinct(), allowMissingColumns=True)
+    named = models.typed_readings(msgs).select(F.col("station_id").alias("id")).distinct()
+    return add_stations(stations, models.latest_stations(msgs), named, load, path)
+
+
+def add_stations(stations: DataFrame, versions: DataFrame, named: DataFrame, load: _dt.date, path: str) -> DataFrame:
+    """The station table after a load of the newest ``versions`` and of the ids that readings ``named``."""
+    seen = versions.unionByName(named, allowMissingColumns=True)
     both = stations.unionByName(seen.where("id IS NOT NULL"), allowMissingColumns=True)
     newest = F.max_by(F.struct(*VERSION), F.when(F.col("message_id").isNotNull(), F.struct("publish_time", "message_id")))
     merged = both.groupBy("id").agg(F.max("station_key").alias("station_key"), F.max("first_load").alias("first_load"), newest.alias("v"))
-    merged = merged.select("id", "station_key", "first_load", "v.*")
+    tables.replace_table(merged.select("id", "station_key", "first_load", "v.*"), f"{path}/merged")
+    merged = stations.sparkSession.read.schema(STATIONS).parquet(f"{path}/merged")
     last = stations.agg(F.coalesce(F.max("station_key"), F.lit(0))).first()[0]
     new = numbered(merged.where("station_key IS NULL"), "id", f"{path}/new")
     new = new.withColumns({"station_key": F.lit(last) + F.col("n"), "first_load": F.lit(load)}).drop("n")
@@ -61,17 +68,33 @@ def load_stations(stations: DataFrame, msgs: DataFrame, load: _dt.date, path: st
 def keyed_warehouse(msgs: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     """Loads every month of ``msgs`` in turn; gives the station table and the fact with station keys.
 
-    The months come from the calendar of publish times.  The fact keeps readings
+    The months come from the calendar of publish times.  All messages are decoded
+    once, before the first load: into the newest version of each station in every
+    month, and into the fact with the time when each reading was first published,
+    which tells the load that meets its station first.  The fact keeps readings
     without a station; their key is NULL.
     """
-    month = F.trunc(utc_wall_time(F.col("publish_time")), "month")
-    stations = msgs.sparkSession.createDataFrame([], STATIONS)
-    for (load,) in sorted(msgs.select(month).distinct().collect()):
-        stations = load_stations(stations, msgs.where(month == F.lit(load)), load, f"{work}/{load:%Y-%m}")
+    spark = msgs.sparkSession
+
+    def month(time: str) -> Column:
+        return F.trunc(utc_wall_time(F.col(time)), "month")
+
+    tables.replace_table(latest_per_key(models.station_versions(msgs).withColumn("load", month("publish_time")), ["id", "load"]), f"{work}/versions")
+    versions = spark.read.parquet(f"{work}/versions")
+    first = F.min("publish_time").alias("first_published")
+    tables.replace_table(latest_per_key(models.typed_readings(msgs), models.FACT_KEYS, also=(first,)), f"{work}/readings")
+    readings = spark.read.parquet(f"{work}/readings")
+    tables.replace_table(readings.groupBy(F.col("station_id").alias("id")).agg(F.min("first_published").alias("first_published")), f"{work}/named")
+    named = spark.read.parquet(f"{work}/named")
+
+    stations = spark.createDataFrame([], STATIONS)
+    for (load,) in sorted(msgs.select(month("publish_time")).distinct().collect()):
+        stations = add_stations(
+            stations, versions.where(F.col("load") == F.lit(load)).drop("load"),
+            named.where(month("first_published") == F.lit(load)).select("id"), load, f"{work}/{load:%Y-%m}")
     keys = stations.select(F.col("id").alias("station_id"), "station_key")
-    facts = models.latest_readings(msgs).join(keys, "station_id", "left").drop("station_id")
-    tables.replace_table(facts, f"{work}/measurement")
-    return stations, msgs.sparkSession.read.parquet(f"{work}/measurement")
+    tables.replace_table(readings.drop("first_published").join(keys, "station_id", "left").drop("station_id"), f"{work}/measurement")
+    return stations, spark.read.parquet(f"{work}/measurement")
 
 
 def surrogate_station_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from obsflow.plans import models
 from obsflow.plans.compaction import compact
 from obsflow.plans.estimates import VALUE, nearest_donors
 from obsflow.plans.landing import messages
-from obsflow.plans.station_keys import STATIONS, load_stations, numbered
+from obsflow.plans.station_keys import STATIONS, keyed_warehouse, load_stations, numbered
 from obsflow.sources.messages import ENVELOPE_COLUMNS
 from support import data_dir, spark_rows
 
@@ -78,3 +79,10 @@ def test_the_search_for_donors_stays_close_among_many_stations(spark, work):
     found = nearest_donors(missing, table.where("station_id >= 'S020'"), f"{work}/donors")
     assert found.count() == 100
     assert spark.read.parquet(f"{work}/donors/bounds").agg(F.max("within")).first()[0] < 2
+
+
+def test_loads_share_one_decoding_of_the_messages(spark, work, monkeypatch):
+    real, calls = models.typed_readings, []
+    monkeypatch.setattr(models, "typed_readings", lambda msgs: calls.append(1) or real(msgs))
+    stations, _ = keyed_warehouse(messages(spark, data_dir("odd")), work)
+    assert stations.select("first_load").distinct().count() > 1 and len(calls) == 1
