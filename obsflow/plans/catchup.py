@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import lenient_day
@@ -121,9 +121,15 @@ def load_history(msgs: DataFrame, target: str, records: DataFrame, faults: DataF
     missing = _stored(missing_history(msgs, spark.read.parquet(target), as_of), f"{work}/missing")
     gaps_ = missing.where("size(days) > 0")
     requests = _stored(data_requests(gaps_.select("station_id", F.array_min("days").alias("first_day"), F.array_max("days").alias("last_day"))), f"{work}/requests")
+
+    def share(station: str) -> Column:
+        return F.pmod(F.xxhash64(station), F.lit(batches))
+
     for batch in range(batches):
-        part = requests.where(F.col("request_id") % batches == batch)
-        log = _stored(answer_pages(part, records, faults), f"{work}/log/batch={batch}")
+        # A batch holds whole stations, so each record is dealt out in one batch only.
+        part = requests.where(share("station_id") == batch)
+        held = records.where((F.col("endpoint") == "data") & (share("subject") == batch))
+        log = _stored(answer_pages(part, held, faults), f"{work}/log/batch={batch}")
         _stored(landing_messages(part, log), f"{work}/landing/batch={batch}")
     landed = spark.read.parquet(f"{work}/landing").drop("batch")
     log = spark.read.parquet(f"{work}/log").drop("batch")

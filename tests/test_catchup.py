@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from obsflow.operators.keyed import load_time
 from obsflow.plans import backfill, catchup, warehouse
 from obsflow.plans.landing import messages
@@ -34,3 +36,12 @@ def test_a_restarted_history_load_fetches_only_unfinished_batches(spark, work):
     os.remove(f"{stopped}/_SUCCESS")  # as if the run had ended while it wrote this batch
     assert spark_rows(catchup.load_history(*args)) == whole
     assert sorted(os.listdir(finished)) == before and os.path.exists(f"{stopped}/_SUCCESS")
+
+
+def test_each_station_is_asked_for_in_one_batch(spark, work):
+    root = data_dir("odd")
+    warehouse.copy_facts(spark, root, f"{work}/fact")
+    catchup.load_history(messages(spark, root), f"{work}/fact", *_api(spark, root), f"{work}/run", backfill.AS_OF, 2)
+    asked = spark.read.parquet(f"{work}/run/log").join(spark.read.parquet(f"{work}/run/requests"), "request_id")
+    batches = asked.groupBy("station_id").agg(F.count_distinct("batch").alias("n"))
+    assert batches.where("n > 1").count() == 0 and asked.select("batch").distinct().count() == 2
