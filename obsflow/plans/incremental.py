@@ -108,8 +108,11 @@ class Refresh:
             store.read(self.new, "measurement_type_dim", TYPES), self.at)
         written = store.write("temperature", with_fact_partition(rows), FACT_PARTITION, models.FACT_KEYS)
         self.new.parts.setdefault("temperature", {}).update(written)
-        before = tables.rows_in_partitions(store.read(self.old, "temperature", TEMPERATURES), touched, [FACT_PARTITION])
         after = store.read(Snapshot(parts={"temperature": written}), "temperature", TEMPERATURES)
+        if not self.old.parts.get("temperature"):
+            self.counts["temperature"] = after.count(), 0
+            return
+        before = tables.rows_in_partitions(store.read(self.old, "temperature", TEMPERATURES), touched, [FACT_PARTITION])
         self.counts["temperature"] = difference(before, after, [c for c in _columns(TEMPERATURES) if c != "loaded_at"])
 
     def run(self, msgs: DataFrame, until: _dt.datetime) -> list[tuple[str, int, int, int]]:

@@ -67,7 +67,10 @@ class SnapshotStore:
         """Stores rows beside the table's others; gives their folders for a later :meth:`commit`."""
         batch = uuid.uuid4().hex
         path = f"{self.root}/{name}/batch={batch}"
-        tables.replace_table(rows, path, [partition_by] if partition_by else None, cluster_by)
+        if partition_by:
+            tables.write_spread(rows, path, partition_by, cluster_by or [partition_by])
+        else:
+            tables.replace_table(rows, path)
         return dict.fromkeys(self._folders(path) if partition_by else [""], batch)
 
     def commit(self, snapshot: Snapshot) -> None:

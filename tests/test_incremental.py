@@ -43,3 +43,8 @@ def test_monthly_refreshes_equal_a_rebuild_and_keep_untouched_months(spark, work
     by_month = {month.split("=")[1]: batch for month, batch in facts.items()}
     assert len({by_month[m] for m in ("2023-03-01", "2023-04-01", "1999-01-01")}) == 3
     assert incremental.refresh_months(msgs, work).count() == 0
+
+
+def test_months_are_written_in_one_pass(spark, work, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.classic.dataframe.DataFrame.repartitionByRange")  # would compute the rows twice
+    assert incremental.refresh_months(messages(spark, []), work).count() == 4
