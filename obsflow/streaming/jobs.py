@@ -82,19 +82,18 @@ def stream_route_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_quarantine_handler(typed_path: str, quarantine_path: str):
-    """foreachBatch handler: typed readings and unreadable payloads per batch."""
+    """foreachBatch handler: typed readings and unreadable payloads per batch.
+
+    Both outputs read the batch's files: payloads kept in memory between them
+    would take many times the space of the files.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        typed = typed_measurements(decode(batch, MEASUREMENT, readable_only=True))
+        typed.write.mode("overwrite").parquet(sinks.per_batch_folder(typed_path, batch_id))
         m = route(batch, MEASUREMENT).select(
             *ENVELOPE.fieldNames(), F.inline(F.array(F.struct(payload_problem(F.col("data")).alias("reason")))))
-        m = m.persist()
-        try:
-            readable = m.where(F.col("reason").isNull()).drop("reason")
-            typed = typed_measurements(decode(readable, MEASUREMENT))
-            typed.write.mode("overwrite").parquet(sinks.per_batch_folder(typed_path, batch_id))
-            bad = m.where(F.col("reason").isNotNull()).withColumn("record_type", F.lit(MEASUREMENT))
-            bad.write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine_path, batch_id))
-        finally:
-            m.unpersist()
+        bad = m.where(F.col("reason").isNotNull()).withColumn("record_type", F.lit(MEASUREMENT))
+        bad.write.mode("overwrite").parquet(sinks.per_batch_folder(quarantine_path, batch_id))
     return handle
 
 
