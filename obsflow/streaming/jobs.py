@@ -198,17 +198,11 @@ def mart_handler(spark: SparkSession, work: str, staging: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         at = load_time()
         stage = staged(batch_id)
-        batch = batch.persist()
-        try:
-            n_st = sinks.merge_newest(spark, st, models.station_versions(route(batch, STATION)), ["id"],
-                                      f"{stage}/st", at, schema=STATION_STATE)
-            types = decode(route(batch, DATATYPE), DATATYPE).select("id", "name", "publish_time", "message_id")
-            n_ty = sinks.merge_newest(spark, ty, types, ["id"], f"{stage}/ty", at, schema=TYPE_STATE)
-            readings = with_fact_partition(models.typed_readings(route(batch, MEASUREMENT)))
-            n_fa = sinks.merge_newest(spark, fa, readings, models.FACT_KEYS, f"{stage}/fa", at,
-                                      [FACT_PARTITION], FACT_STATE)
-        finally:
-            batch.unpersist()
+        n_st = sinks.merge_newest(spark, st, models.station_versions(batch), ["id"], f"{stage}/st", at, schema=STATION_STATE)
+        types = decode(batch, DATATYPE).select("id", "name", "publish_time", "message_id")
+        n_ty = sinks.merge_newest(spark, ty, types, ["id"], f"{stage}/ty", at, schema=TYPE_STATE)
+        readings = with_fact_partition(models.typed_readings(batch))
+        n_fa = sinks.merge_newest(spark, fa, readings, models.FACT_KEYS, f"{stage}/fa", at, [FACT_PARTITION], FACT_STATE)
         if n_st == 0 and n_ty == 0 and n_fa == 0:
             return
         fact = spark.read.schema(FACT_STATE).parquet(fa)

@@ -161,7 +161,9 @@ def merge_newest(
 
     def newer() -> DataFrame:
         table = current()
-        best = latest_per_key(incoming, keys, VERSION_ORDER)
+        # Stored once: both the touched partitions and the comparison read it.
+        tables.replace_table(latest_per_key(incoming, keys, VERSION_ORDER), f"{staging}/newest")
+        best = spark.read.schema(incoming.schema).parquet(f"{staging}/newest")
         # Only the partitions the batch touches can hold its keys.
         candidates = tables.rows_in_partitions(table, best, partition_by) if partition_by else table
         stored = candidates.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in VERSION_ORDER])

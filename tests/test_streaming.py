@@ -193,7 +193,7 @@ def test_stream_final_state_matches_reference_sql(spark, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
-@pytest.mark.parametrize("job", [streams.stream_decode_quarantine], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [streams.stream_decode_quarantine, streams.stream_temperature_mart], ids=lambda job: job.__name__)
 def test_batches_are_not_kept_in_memory(spark, monkeypatch, job):
     monkeypatch.delattr("pyspark.sql.classic.dataframe.DataFrame.persist")
     assert job(spark, data_dir("odd")).count() > 0
